@@ -7,9 +7,11 @@ under the session's shared work folder, see :mod:`rxlens.plans.workspace`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlens.plans import inputs, presets
+from rxlens.plans import audits, estimates, inputs, ordering, presets, summaries, validation
 
 
 def clean_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,221 @@ def prescriber_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def prescriber_report_highest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the claim rows of the five highest claim counts (20-50 years' experience)."""
     return presets.prescriber_report(inputs.clean_claims(spark, data_dir), descending=True)
+
+
+# ---------------------------------------------------------------------------
+# Summaries over the clean claims.
+
+
+
+def state_cost_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: prescribers, claim rows, claims, days of supply, cost, cost per claim."""
+    return summaries.state_cost_summary(inputs.clean_claims(spark, data_dir))
+
+
+def specialty_cost_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per specialty: prescribers, claims, cost and cost per claim."""
+    return summaries.specialty_cost_summary(inputs.clean_claims(spark, data_dir))
+
+
+def prescriber_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per prescriber number."""
+    return summaries.prescriber_profile(inputs.clean_claims(spark, data_dir))
+
+
+def drug_prescriber_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug: prescribers, states, rows and claims."""
+    return summaries.drug_prescriber_reach(inputs.clean_claims(spark, data_dir))
+
+
+def experience_band_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and prescribers per ten-year experience band."""
+    return summaries.experience_band_summary(inputs.clean_claims(spark, data_dir))
+
+
+def state_claim_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per state, ordered by total."""
+    return summaries.state_claim_totals(inputs.clean_claims(spark, data_dir))
+
+
+def top_drugs_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the ten drugs with the most claims."""
+    return summaries.top_drugs_by_state(inputs.clean_claims(spark, data_dir))
+
+
+def top_cost_prescribers_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the ten prescribers with the highest drug cost."""
+    return summaries.top_cost_prescribers_by_state(inputs.clean_claims(spark, data_dir))
+
+
+def prescriber_report_per_prescriber_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, prescribers with the five lowest total claims."""
+    return summaries.prescriber_report_per_prescriber(inputs.clean_claims(spark, data_dir))
+
+
+def extract_state_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the staged extract's claims against the current clean claims."""
+    return summaries.extract_state_compare(inputs.claims_extract(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def city_prescriber_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers per 10,000 residents of each city-report place."""
+    return summaries.city_prescriber_density(city_report_job(spark, data_dir))
+
+
+def county_prescriber_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct prescribers per county."""
+    return summaries.county_prescriber_counts(inputs.clean_cities(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def unmatched_claim_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim (state, city) pairs that match no place."""
+    return summaries.unmatched_claim_cities(inputs.clean_cities(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def city_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim city spellings differing only by case or surrounding spaces."""
+    return summaries.city_name_variants(inputs.clean_claims(spark, data_dir))
+
+
+def place_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places whose (state, upper-cased name) repeats."""
+    return summaries.place_key_collisions(inputs.raw_places(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Audits of the landed rows.
+
+
+def late_row_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that arrived more than a day before the rest of their file."""
+    return audits.late_row_report(inputs.raw_claims(spark, data_dir))
+
+
+def file_ingest_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, kept rows, bad claim counts, late rows, arrival span."""
+    return audits.file_ingest_audit(inputs.raw_claims(spark, data_dir))
+
+
+def invalid_npi_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows with a missing, malformed or wrongly check-digited prescriber number."""
+    return audits.invalid_npi_rows(inputs.raw_claims(spark, data_dir))
+
+
+def experience_parse_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How raw experience values fare under the cleaning rule."""
+    return audits.experience_parse_audit(inputs.raw_claims(spark, data_dir))
+
+
+def ge65_suppression_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how often 65-and-over totals are suppressed."""
+    return audits.ge65_suppression_by_state(inputs.raw_claims(spark, data_dir))
+
+
+def generic_share_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, the share of claims for generic drugs."""
+    return audits.generic_share_by_state(inputs.raw_claims(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Profiles, checks and counts.
+
+
+def validate_clean_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile and duplicate count of both clean tables."""
+    return validation.validate_clean_tables(inputs.clean_cities(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def claims_missing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per clean claims column."""
+    return validation.missing_profile(inputs.clean_claims(spark, data_dir))
+
+
+def cities_missing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per clean cities column."""
+    return validation.missing_profile(inputs.clean_cities(spark, data_dir))
+
+
+def duplicate_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-row duplicates of the clean claims."""
+    return validation.duplicate_summary(inputs.clean_claims(spark, data_dir))
+
+
+def dedupe_clean_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean claims with whole-row duplicates removed after imputation."""
+    return validation.dedupe_clean_claims(inputs.clean_claims(spark, data_dir))
+
+
+def mean_claim_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean claim count used to fill missing counts."""
+    return validation.mean_claim_count(inputs.raw_claims(spark, data_dir))
+
+
+def zip_token_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postal codes per place."""
+    return validation.zip_token_count(inputs.raw_places(spark, data_dir))
+
+
+def stamp_run_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claims stamped with one run time, taken now to the second."""
+    run_ts = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    return validation.stamp_run_time(inputs.clean_claims(spark, data_dir), run_ts)
+
+
+def stage_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each stage of the job."""
+    raw_places = inputs.raw_places(spark, data_dir)
+    raw = inputs.raw_claims(spark, data_dir)
+    cities = presets.clean_cities(raw_places)
+    claims = presets.clean_claims(raw)
+    return validation.stage_row_counts(
+        raw_places, raw, cities, claims, presets.city_report(cities, claims), presets.prescriber_report(claims)
+    )
+
+
+# ---------------------------------------------------------------------------
+# Ordered views.
+
+
+def sort_clean_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean claims sorted by state, city, prescriber and drug."""
+    return ordering.sort_clean_claims(inputs.clean_claims(spark, data_dir))
+
+
+def preview_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight clean claim rows in full-row order."""
+    return ordering.preview_rows(inputs.clean_claims(spark, data_dir))
+
+
+def number_claims_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claim rows numbered within each state."""
+    return ordering.number_claims_by_state(inputs.clean_claims(spark, data_dir))
+
+
+def rank_claims_with_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claim rows ranked within each state, with gaps after ties."""
+    return ordering.rank_claims_with_gaps(inputs.clean_claims(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Distributions, sketches and samples.
+
+
+def cost_per_day_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows costing more than five times their drug's median per day."""
+    return estimates.cost_per_day_outliers(inputs.clean_claims(spark, data_dir))
+
+
+def approx_cost_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile cost per claim for every drug."""
+    return estimates.approx_cost_quantiles(inputs.clean_claims(spark, data_dir))
+
+
+def sample_claims_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 1% sample of the clean claims, alike in every state."""
+    return estimates.sample_by_group(inputs.clean_claims(spark, data_dir), 0.01, seed=42)
+
+
+def approx_top_drugs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty drugs with the most claim rows, from bounded-memory summaries."""
+    return estimates.approx_top_values(inputs.clean_claims(spark, data_dir), "drug_name", k=20)
