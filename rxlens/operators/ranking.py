@@ -26,7 +26,8 @@ def _order(col: str, descending: bool, nulls_first: bool) -> Column:
     return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
 
 
-def _null_safe_join(rows: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
+def join_null_safe(rows: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``cols`` with null equal to null, keeping one copy of the key columns."""
     renamed = keys
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__k_{c}")
@@ -34,7 +35,7 @@ def _null_safe_join(rows: DataFrame, keys: DataFrame, cols: Sequence[str]) -> Da
     for c in cols:
         term = rows[c].eqNullSafe(renamed[f"__k_{c}"])
         cond = term if cond is None else cond & term
-    joined = rows.join(renamed, cond, "inner")
+    joined = rows.join(renamed, cond, how)
     return joined.drop(*[f"__k_{c}" for c in cols])
 
 
@@ -72,7 +73,7 @@ def rank_by_value(
     ranked = ranked.withColumn(rank_col, F.col(rank_col).cast(T.IntegerType())).drop("__n")
     if k is not None:
         ranked = ranked.where(F.col(rank_col) <= k)
-    return _null_safe_join(df, ranked, group_cols + [value_col])
+    return join_null_safe(df, ranked, group_cols + [value_col])
 
 
 def top_k_per_group(
@@ -135,7 +136,7 @@ def number_rows(
     )
     earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__offset", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0))).drop("__cnt")
-    joined = _null_safe_join(ordered, stats, ["__pid"] + group_cols)
+    joined = join_null_safe(ordered, stats, ["__pid"] + group_cols)
     return joined.withColumn(
         rank_col, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast(T.IntegerType())
     ).drop("__pid", "__mid", "__first", "__offset")

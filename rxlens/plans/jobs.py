@@ -11,7 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlens.plans import audits, estimates, inputs, ordering, presets, summaries, validation
+from rxlens.plans import audits, estimates, ingest, inputs, ordering, presets, publish, summaries, validation, workspace
+from rxlens.sinks import files as file_sinks
+from rxlens.sinks import tables
+from rxlens.sources.files import table_path
+from rxlens.sources.schemas import CLEAN_CLAIMS_SCHEMA, RAW_CLAIMS_SCHEMA
 
 
 def clean_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,3 +280,76 @@ def sample_claims_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_drugs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty drugs with the most claim rows, from bounded-memory summaries."""
     return estimates.approx_top_values(inputs.clean_claims(spark, data_dir), "drug_name", k=20)
+
+
+# ---------------------------------------------------------------------------
+# Ingest, snapshots, staging and archives.  Output goes below a fresh folder
+# of the session's shared work root.
+
+
+def ingest_claims_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed claims file of the folder as text, with the row count observed."""
+    df, _ = ingest.ingest_folder(spark, table_path(data_dir, inputs.CLAIMS), RAW_CLAIMS_SCHEMA)
+    return df
+
+
+def ingest_places_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every places file of the dimension folder with its embedded schema."""
+    df, _ = ingest.ingest_folder(spark, table_path(data_dir, inputs.PLACES))
+    return df
+
+
+def export_city_report_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the city report as a one-file Snappy ORC snapshot and read it back."""
+    root = workspace.run_folder(spark, "city_report_snapshot")
+    path = file_sinks.sink_orc(city_report_job(spark, data_dir), root, workspace.run_time_now(), max_files=1)
+    return spark.read.orc(path)
+
+
+def export_prescriber_report_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prescriber report as a Snappy Parquet snapshot of at most two files."""
+    root = workspace.run_folder(spark, "prescriber_report_snapshot")
+    path = file_sinks.sink_parquet(prescriber_report_job(spark, data_dir), root, workspace.run_time_now(), max_files=2)
+    return spark.read.parquet(path)
+
+
+def stage_clean_claims_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the clean claims as CSV with a header and read them back typed."""
+    folder = workspace.run_folder(spark, "clean_claims_csv")
+    file_sinks.sink_csv(inputs.clean_claims(spark, data_dir), folder)
+    return file_sinks.read_csv_typed(spark, folder, CLEAN_CLAIMS_SCHEMA)
+
+
+def archive_claims_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the clean claims as one bzip2 JSON-lines file and read it back typed."""
+    root = workspace.run_folder(spark, "clean_claims_json")
+    path = file_sinks.sink_json(inputs.clean_claims(spark, data_dir), root, workspace.run_time_now(), max_files=1)
+    return file_sinks.read_json_typed(spark, path, CLEAN_CLAIMS_SCHEMA)
+
+
+def quarantine_unparsable_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write failing raw values to a quarantine table and return it."""
+    folder = workspace.run_folder(spark, "quarantine")
+    bad, _passed = audits.split_unparsable(inputs.raw_claims(spark, data_dir))
+    bad.write.mode("overwrite").parquet(f"{folder}/unparsable_values")
+    return spark.read.parquet(f"{folder}/unparsable_values")
+
+
+def upsert_latest_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed and restated rows into a current-state table and return it."""
+    folder = workspace.run_folder(spark, "latest_claims")
+    publish.latest_versions(inputs.raw_claims(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def yearly_drug_cost_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug and data year, total cost of current versions and the change from the year before."""
+    return publish.yearly_drug_cost_change(publish.latest_versions(inputs.raw_claims(spark, data_dir)))
+
+
+def overwrite_prescriber_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the partitioned prescriber table with the current report and read it back."""
+    location = workspace.work_root(spark) + "/catalog"
+    table = "prescribers.df_prescriber"
+    tables.table_overwrite(spark, prescriber_report_job(spark, data_dir), table, ["presc_state"], location)
+    return spark.table(table)
