@@ -28,6 +28,18 @@ FORMAT_BY_SUFFIX = {
 }
 
 
+# How landed CSV files are written: a header line, nulls as \N so that an
+# empty text value stays distinct from a missing one, and ISO-8601 times with
+# microseconds and zone.
+LANDED_CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     """Read Parquet files with their embedded schema."""
     return spark.read.parquet(*paths)
@@ -152,7 +164,7 @@ def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None =
             for header, paths in groups.items():
                 text_schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
                 df = (
-                    spark.read.option("header", True)
+                    spark.read.options(**LANDED_CSV_OPTIONS)
                     .option("enforceSchema", True)
                     .schema(text_schema)
                     .csv(paths)
