@@ -11,7 +11,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlens.plans import audits, estimates, ingest, inputs, ordering, presets, publish, summaries, validation, workspace
+from rxlens.plans import (
+    audits,
+    estimates,
+    ingest,
+    inputs,
+    ordering,
+    prescribing,
+    presets,
+    publish,
+    summaries,
+    validation,
+    workspace,
+)
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import tables
 from rxlens.sources.files import table_path
@@ -353,3 +365,23 @@ def overwrite_prescriber_table_job(spark: SparkSession, data_dir: str) -> DataFr
     table = "prescribers.df_prescriber"
     tables.table_overwrite(spark, prescriber_report_job(spark, data_dir), table, ["presc_state"], location)
     return spark.table(table)
+
+
+# ---------------------------------------------------------------------------
+# Prescriber-level analysis.
+
+
+def shared_identity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriber numbers linked by a shared name in a state or city, transitively."""
+    workspace.work_root(spark)  # components checkpoint their rounds there
+    return prescribing.shared_identity_groups(inputs.clean_claims(spark, data_dir))
+
+
+def prescriber_drug_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers clustered by the mix of drugs they prescribe."""
+    return prescribing.prescriber_drug_clusters(inputs.clean_claims(spark, data_dir))
+
+
+def predict_specialty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claim rows lacking a specialty, filled from the prescriber or a drug-mix model."""
+    return prescribing.predict_specialty(inputs.clean_claims(spark, data_dir))
