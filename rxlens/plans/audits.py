@@ -251,3 +251,27 @@ SELECT presc_state, count(*) AS claim_rows, count(*) FILTER (WHERE generic) AS g
             ELSE coalesce(sum(tx_count) FILTER (WHERE generic), 0) / sum(tx_count) END AS generic_claim_share
 FROM g GROUP BY presc_state
 """
+
+_DECIMAL_SQL = (
+    "CASE WHEN regexp_matches(total_drug_cost, '^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+) *$') "
+    "THEN TRY_CAST(trim(total_drug_cost) AS DOUBLE) "
+    "WHEN regexp_matches(total_drug_cost, '^ *[Nn][Aa][Nn] *$') THEN CAST('NaN' AS DOUBLE) END"
+)
+_SUPPLY_INT_SQL = _CLAIM_INT_SQL.replace("total_claim_count", "total_day_supply")
+
+
+def _failing(column: str, parsed: str) -> str:
+    return (
+        f"SELECT npi, drug_name, source_file, received_at, '{column}' AS column_name, {column} AS raw_value "
+        f"FROM partd_prescriber_drug WHERE {column} IS NOT NULL AND ({parsed}) IS NULL"
+    )
+
+
+UNPARSABLE_VALUES_SQL = "\nUNION ALL\n".join(
+    [
+        _failing("total_claim_count", _CLAIM_INT_SQL),
+        _failing("total_day_supply", _SUPPLY_INT_SQL),
+        _failing("total_drug_cost", _DECIMAL_SQL),
+        _failing("years_of_exp", _EXP_INT_SQL),
+    ]
+)

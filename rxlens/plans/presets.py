@@ -222,3 +222,35 @@ SELECT * FROM (
     WHERE years_of_exp BETWEEN 20 AND 50) AS ranked
 WHERE rn <= 5
 """
+
+PRESCRIBER_REPORT_HIGHEST_SQL = CLEAN_TABLES_SQL + """
+SELECT * FROM (
+    SELECT presc_id, presc_full_name, presc_state, tx_count, years_of_exp, total_day_supply,
+           country_name,
+           CAST(dense_rank() OVER (PARTITION BY presc_state ORDER BY tx_count DESC NULLS LAST) AS INTEGER) AS rn
+    FROM clean_claims
+    WHERE years_of_exp BETWEEN 20 AND 50) AS ranked
+WHERE rn <= 5
+"""
+
+CITY_REPORT_WITH_TOTALS_SQL = CLEAN_TABLES_SQL + """
+SELECT city, state_name, country_name, population,
+       CAST(coalesce(length(zips) - length(replace(zips, ' ', '')) + 1, -1) AS INTEGER) AS num_zips,
+       num_prescriber, total_count
+FROM clean_cities
+JOIN (SELECT presc_state, presc_city, count(DISTINCT presc_id) AS num_prescriber,
+             CAST(sum(tx_count) AS BIGINT) AS total_count
+      FROM clean_claims GROUP BY presc_state, presc_city) AS per_city
+  ON state_id = presc_state AND city = presc_city
+"""
+
+CITY_REPORT_NORMALIZED_SQL = CLEAN_TABLES_SQL + """
+SELECT city, state_name, country_name, population,
+       CAST(coalesce(length(zips) - length(replace(zips, ' ', '')) + 1, -1) AS INTEGER) AS num_zips,
+       num_prescriber
+FROM clean_cities
+JOIN (SELECT upper(trim(presc_state, ' ')) AS s, upper(trim(presc_city, ' ')) AS c,
+             count(DISTINCT presc_id) AS num_prescriber
+      FROM clean_claims GROUP BY 1, 2) AS per_city
+  ON upper(trim(state_id, ' ')) = s AND upper(trim(city, ' ')) = c
+"""

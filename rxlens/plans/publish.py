@@ -279,3 +279,35 @@ FROM t LEFT JOIN t AS p
   ON t.drug_name = p.drug_name AND CAST(t.data_year AS INTEGER) = CAST(p.data_year AS INTEGER) + 1
 """
 )
+
+# The merged city report: rows of the report built from the staged extract
+# whose (state_name, city, country_name) is absent from the current report,
+# plus every row of the current report.
+MERGE_CITY_REPORT_SQL = (
+    presets.CLEAN_TABLES_SQL
+    + """
+, report AS (
+  SELECT city, state_name, country_name, population,
+         CAST(coalesce(length(zips) - length(replace(zips, ' ', '')) + 1, -1) AS INTEGER) AS num_zips,
+         num_prescriber
+  FROM clean_cities
+  JOIN (SELECT presc_state, presc_city, count(DISTINCT presc_id) AS num_prescriber
+        FROM clean_claims GROUP BY presc_state, presc_city) AS p
+    ON state_id = presc_state AND city = presc_city),
+target AS (
+  SELECT city, state_name, country_name, population,
+         CAST(coalesce(length(zips) - length(replace(zips, ' ', '')) + 1, -1) AS INTEGER) AS num_zips,
+         num_prescriber
+  FROM clean_cities
+  JOIN (SELECT presc_state, presc_city, count(DISTINCT CAST(presc_id AS VARCHAR)) AS num_prescriber
+        FROM claims_extract GROUP BY presc_state, presc_city) AS p
+    ON state_id = presc_state AND city = presc_city)
+SELECT * FROM target t
+WHERE NOT EXISTS (
+  SELECT 1 FROM report r
+  WHERE r.state_name IS NOT DISTINCT FROM t.state_name AND r.city IS NOT DISTINCT FROM t.city
+    AND r.country_name IS NOT DISTINCT FROM t.country_name)
+UNION ALL
+SELECT * FROM report
+"""
+)
