@@ -181,6 +181,25 @@ def exact_money_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(kept), F.lit(0).cast(T.DecimalType(38, 10))).cast(T.DoubleType())
 
 
+def row_fingerprint(df_schema: T.StructType, seed: str = "rxlens") -> Column:
+    """A 128-bit fingerprint of a whole row, as a struct of two 64-bit hashes.
+
+    Rows that Spark's grouping treats as equal get equal fingerprints: null
+    flags are hashed next to each value (so ('a', null) and (null, 'a')
+    differ), NaN is one value, and -0.0 is folded into 0.0.  The two hashes
+    start from different states, so two different rows collide only with
+    negligible probability; counting distinct fingerprints counts distinct
+    rows while shuffling 16 bytes per row instead of the row.
+    """
+    parts: list[Column] = []
+    for f in df_schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        parts.extend([c, F.col(f.name).isNull()])
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit(seed), *parts).alias("h2"))
+
+
 def run_timestamp(run_ts=None) -> Column:
     """The run time as a column: the caller's time, else the query start time."""
     if run_ts is None:

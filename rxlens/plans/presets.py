@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
+from rxlens.operators.aggregation import join_inner
 from rxlens.operators.ranking import top_k_per_group
 from rxlens.sources.schemas import CITY_REPORT_COLUMNS, PRESCRIBER_REPORT_COLUMNS
 
@@ -125,11 +126,7 @@ def city_report(
         city.alias("__pcity"),
         F.coalesce(C.token_count("zips"), F.lit(-1)).cast(T.IntegerType()).alias("num_zips"),
     )
-    joined = places.join(
-        per_city,
-        (places["__pstate"] == per_city["__state"]) & (places["__pcity"] == per_city["__city"]),
-        "inner",
-    )
+    joined = join_inner(places, per_city, [("__pstate", "__state"), ("__pcity", "__city")])
     cols = CITY_REPORT_COLUMNS + (["total_count"] if include_total else [])
     return joined.select(*cols)
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -59,18 +59,6 @@ def ingest_claims(
     return _run(writer.outputMode("append"), trigger)
 
 
-def row_fingerprint(cols: list[str]) -> Column:
-    """A 128-bit fingerprint of a whole row (two 64-bit hashes with null markers).
-
-    Null flags are hashed next to each value, so ('a', null) and (null, 'a')
-    differ.
-    """
-    parts: list[Column] = []
-    for c in cols:
-        parts.extend([F.col(c), F.col(c).isNull()])
-    return F.struct(F.xxhash64(*parts).alias("h1"), F.xxhash64(F.lit("rxlens"), *parts).alias("h2"))
-
-
 def dedupe_claims(
     stream: DataFrame,
     table_path: str,
@@ -86,8 +74,7 @@ def dedupe_claims(
     watermark on ``received_at`` is dropped, bounding memory, and a copy
     arriving later than the delay is no longer recognised.
     """
-    cols = stream.columns
-    keyed = stream.withColumn("__fp", row_fingerprint(cols))
+    keyed = stream.withColumn("__fp", C.row_fingerprint(stream.schema))
     if watermark_delay:
         deduped = keyed.withWatermark("received_at", watermark_delay).dropDuplicates(["__fp", "received_at"])
     else:
