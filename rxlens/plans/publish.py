@@ -65,16 +65,22 @@ def publish_reports(
     claims_folder: str,
     targets: PublishTargets,
     run_ts: dt.datetime,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Run the whole job once and return (report, row_count) for both reports.
 
     A validation finding is recorded next to the snapshots and never stops the
-    job; a failed read or write raises.
+    job; a failed read or write raises.  With ``dedupe`` whole-row duplicates
+    of the clean claims are removed after the fill (the fill mean still counts
+    every copy) and before the reports.
     """
     places = scan_folder(spark, places_folder)
     raw = scan_folder(spark, claims_folder, RAW_CLAIMS_SCHEMA)
     cities = presets.clean_cities(places)
-    claims = presets.clean_claims(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    claims = presets.clean_claims(raw)
+    if dedupe:
+        claims = claims.dropDuplicates()
+    claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         findings = validate_clean_tables(cities, claims)
         findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"

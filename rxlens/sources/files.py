@@ -75,6 +75,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jvm, conf, jpath, jpath.getFileSystem(conf)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop filesystem."""
+    _, _, jpath, fs = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _is_marker(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 

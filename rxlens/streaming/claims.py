@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxlens.functions import columns as C
 from rxlens.plans import presets, publish
-from rxlens.sources.files import LANDED_CSV_OPTIONS
+from rxlens.sources.files import LANDED_CSV_OPTIONS, path_exists
 from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 
 _L = T.LongType()
@@ -211,12 +211,10 @@ def latest_claims_stream(
         touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
         if not touched:
             return
-        try:
+        if path_exists(spark, table_path):
             current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
             rows = current.drop("bucket").unionByName(incoming.drop("bucket"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        else:
             rows = incoming.drop("bucket")
         merged = bucket_of(publish.latest_versions(rows)).checkpoint(eager=True)
         (

@@ -125,3 +125,16 @@ def test_no_parsable_count_leaves_nulls(spark):
     none_parse = claims.withColumn("total_claim_count", F.lit("n/a"))
     assert presets.clean_claims(none_parse).where(F.col("tx_count").isNotNull()).count() == 0
     assert presets.clean_claims(claims.limit(0)).count() == 0
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf_dir, duck):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(inputs.clean_claims(spark, sf_dir), duck, presets.CLEAN_CLAIMS_SQL)
+        df = presets.prescriber_report(inputs.clean_claims(spark, sf_dir))
+        assert_same_rows(df, duck, presets.PRESCRIBER_REPORT_SQL)
+        places, claims = _edge_frames(spark)
+        assert presets.city_report(presets.clean_cities(places), presets.clean_claims(claims)).count() == 5
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
