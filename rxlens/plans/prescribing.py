@@ -4,8 +4,8 @@
   a state or a city and takes the transitive closure with distributed
   connected components.
 * ``prescriber_drug_clusters`` groups prescribers by their drug mix with
-  MLlib k-means on normalised drug-count vectors.
-* ``predict_specialty`` trains a multinomial naive Bayes model on the same
+  MLlib k-means on normalised drug-presence vectors.
+* ``predict_specialty`` trains a Bernoulli naive Bayes model on the same
   vectors, scores it against the majority class on held-out prescribers, and
   fills missing specialties with whichever did better.
 """
@@ -51,9 +51,14 @@ def shared_identity_groups(claims: DataFrame) -> DataFrame:
 
 
 def _drug_documents(claims: DataFrame) -> DataFrame:
-    """One row per prescriber with the list of drugs of its claim rows (repeats kept)."""
+    """One row per prescriber with the set of drugs it prescribes and its claim rows.
+
+    The set is built with a map-side combine and is bounded by the drug
+    vocabulary, however many rows a prescriber has (one organisation may hold
+    a large share of all rows).
+    """
     return claims.groupBy("presc_id").agg(
-        F.collect_list("drug_name").alias("drugs"),
+        F.collect_set("drug_name").alias("drugs"),
         F.count(F.lit(1)).cast(_L).alias("claim_rows"),
     )
 
@@ -61,14 +66,13 @@ def _drug_documents(claims: DataFrame) -> DataFrame:
 def prescriber_drug_clusters(claims: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster prescribers by drug mix: presc_id, cluster, claim_rows, distinct drugs.
 
-    Each prescriber is a vector of claim-row counts per drug, scaled to unit
-    length, clustered by k-means under cosine distance.  Per-prescriber lists
-    are bounded by the drug vocabulary, however many rows a prescriber has.
+    Each prescriber is a 0/1 vector of the drugs it prescribes, scaled to unit
+    length and clustered by k-means under cosine distance.
     """
     docs = _drug_documents(claims)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="drugs", outputCol="counts", minDF=1.0),
+            CountVectorizer(inputCol="drugs", outputCol="counts", minDF=1.0, binary=True),
             Normalizer(inputCol="counts", outputCol="features", p=2.0),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", distanceMeasure="cosine"),
         ]
@@ -78,7 +82,7 @@ def prescriber_drug_clusters(claims: DataFrame, k: int = 8, seed: int = 7) -> Da
         "presc_id",
         F.col("cluster").cast(T.IntegerType()),
         "claim_rows",
-        F.size(F.array_distinct("drugs")).cast(_L).alias("distinct_drugs"),
+        F.size("drugs").cast(_L).alias("distinct_drugs"),
     )
 
 
@@ -112,7 +116,7 @@ class SpecialtyModel:
 
 
 def specialty_model(claims: DataFrame, holdout: float = 0.2, seed: int = 11) -> SpecialtyModel:
-    """Fit the specialty classifier on drug-count vectors and score it on held-out prescribers.
+    """Fit the specialty classifier on drug-presence vectors and score it on held-out prescribers.
 
     Prescribers with a known specialty are split by a hash of their number, so
     the split is reproducible and independent of partitioning.  The majority
@@ -125,9 +129,9 @@ def specialty_model(claims: DataFrame, holdout: float = 0.2, seed: int = 11) ->
     test = labelled.where(bucket < cut)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="drugs", outputCol="features", minDF=1.0),
+            CountVectorizer(inputCol="drugs", outputCol="features", minDF=1.0, binary=True),
             StringIndexer(inputCol="specialty", outputCol="label", handleInvalid="keep"),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+            NaiveBayes(featuresCol="features", labelCol="label", modelType="bernoulli", smoothing=1.0),
         ]
     )
     model = pipeline.fit(train)

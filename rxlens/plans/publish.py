@@ -5,9 +5,9 @@ two reports and publishes each to a file snapshot, a partitioned catalog table
 and (optionally) a database.  Each report is computed once: it is written to
 its snapshot first, and the other sinks read the written snapshot back, which
 also cuts the lineage so a lost executor never recomputes a report.  The clean
-claims are persisted for the validation and both reports, so the landed
-claims are scanned twice in all: once for the fill mean and once to fill the
-cache.
+claims are staged once as Parquet in the shared work folder for the validation
+and both reports, so the landed claims are scanned twice in all: once for the
+fill mean and once to write the staged table.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
 from rxlens.operators.ranking import join_null_safe
-from rxlens.plans import presets
+from rxlens.plans import presets, workspace
 from rxlens.plans.validation import validate_clean_tables
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import jdbc, tables
@@ -49,6 +48,19 @@ class PublishTargets:
     jdbc_partitions: int | None = 8
 
 
+def stage_table(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet under a fresh folder of the shared work root and read it back.
+
+    Later steps read only the columns they need from the staged files, and a
+    lost executor costs a re-read of files rather than a recomputation from
+    the landed text.  Returns the staged DataFrame and its run folder, which
+    the caller removes once nothing reads it any more.
+    """
+    folder = workspace.run_folder(spark, "staging")
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}"), folder
+
+
 def _report_root(targets: PublishTargets, report: str) -> str:
     """Each report keeps its snapshots in its own folder below the output root."""
     return f"{targets.output_root.rstrip('/')}/{report}"
@@ -80,23 +92,22 @@ def publish_reports(
     claims = presets.clean_claims(raw)
     if dedupe:
         claims = claims.dropDuplicates()
-    claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        findings = validate_clean_tables(cities, claims)
-        findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"
-        findings.repartition(1).write.mode("overwrite").parquet(findings_path)
-        flagged = spark.read.parquet(findings_path).where(
-            (F.col("missing_count") > 0) | (F.col("duplicate_rows") > 0)
-        ).count()
-        if flagged:
-            log.warning("validation recorded %d column findings in %s", flagged, findings_path)
-
-        city, city_obs = _count_rows(presets.city_report(cities, claims), "city_report")
-        presc, presc_obs = _count_rows(presets.prescriber_report(claims), "prescriber_report")
-        city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
-        presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
-    finally:
-        claims.unpersist()
+    claims, staging = stage_table(spark, claims, "clean_claims")
+
+    findings = validate_clean_tables(cities, claims)
+    findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"
+    findings.repartition(1).write.mode("overwrite").parquet(findings_path)
+    flagged = spark.read.parquet(findings_path).where(
+        (F.col("missing_count") > 0) | (F.col("duplicate_rows") > 0)
+    ).count()
+    if flagged:
+        log.warning("validation recorded %d column findings in %s", flagged, findings_path)
+
+    city, city_obs = _count_rows(presets.city_report(cities, claims), "city_report")
+    presc, presc_obs = _count_rows(presets.prescriber_report(claims), "prescriber_report")
+    city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
+    presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
+    workspace.remove_run_folder(spark, staging)
 
     city_written = spark.read.orc(city_path)
     presc_written = spark.read.parquet(presc_path)
@@ -155,14 +166,12 @@ def republish_run(
     """
     run_id = run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)
     stamp = C.run_timestamp(run_ts)
-    claims = claims.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        city = presets.city_report(cities, claims).withColumn("run_ts", stamp)
-        presc = presets.prescriber_report(claims).withColumn("run_ts", stamp)
-        city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
-        presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
-    finally:
-        claims.unpersist()
+    claims, staging = stage_table(spark, claims, "clean_claims")
+    city = presets.city_report(cities, claims).withColumn("run_ts", stamp)
+    presc = presets.prescriber_report(claims).withColumn("run_ts", stamp)
+    city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
+    presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
+    workspace.remove_run_folder(spark, staging)
     city_written = spark.read.orc(city_path)
     presc_written = spark.read.parquet(presc_path)
     tables.table_replace_partitions(

@@ -38,3 +38,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def run_time_now() -> dt.datetime:
     """The current UTC time to the second, used as a run time."""
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def remove_run_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`run_folder` made earlier in the same run.
+
+    Refuses any path outside the work root's own sub-folder, so nothing the
+    caller passed in, a setting names, or the data points to can be removed.
+    """
+    own = f"{work_root(spark)}/rxlens/"
+    if not path.startswith(own):
+        raise ValueError(f"not a folder of this run: {path}")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
