@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxlens.operators import quality
+from rxlens.operators.aggregation import sort_rows
 from rxlens.operators.ranking import number_rows, rank_by_value
 from rxlens.plans.presets import CLEAN_TABLES_SQL
 
@@ -19,7 +19,7 @@ def sort_clean_claims(claims: DataFrame) -> DataFrame:
     Spark range-partitions on the sort keys, so the sort is spread over all
     tasks and no single key range has to fit in one.
     """
-    return claims.orderBy(*[F.col(c).asc_nulls_first() for c in SORT_KEYS])
+    return sort_rows(claims, SORT_KEYS)
 
 
 def preview_rows(claims: DataFrame, n: int = 8) -> DataFrame:
