@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     try:
         from pyspark.sql import SparkSession
 
-        from rxlens.plans import presets, publish, workspace
+        from rxlens import workspace
+from rxlens.plans import presets, publish
         from rxlens.sources.files import scan_folder
         from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 

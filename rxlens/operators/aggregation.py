@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxlens.workspace import work_root
+
 
 def join_inner(left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Inner equi-join on (left column, right column) pairs; nulls never match.
@@ -42,3 +44,22 @@ def sort_rows(df: DataFrame, cols: Sequence[str], descending: bool = False) -> D
     """Global sort, nulls first ascending (last descending), by range partitioning."""
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in cols]
     return df.orderBy(*order)
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a side table and mark it for broadcast only if its size is proven small.
+
+    The table is checkpointed to the session's checkpoint folder (reliable
+    storage, so the computation is not repeated and survives executor loss)
+    and counted; at most ``max_rows`` rows it is hinted for a broadcast join,
+    otherwise it is returned as is and Spark falls back to a shuffle join.
+    Used for derived tables whose size is bounded by groups, not rows (ranked
+    distinct values, per-file or per-partition summaries), so the decision
+    does not rely on adaptive execution being enabled.
+    """
+    work_root(df.sparkSession)
+    staged = df.checkpoint(eager=True)
+    return F.broadcast(staged) if staged.count() <= max_rows else staged

@@ -7,7 +7,9 @@ large side is then never shuffled into one task per group, so a group holding
 a third of all rows costs no more than any other.  The join back is left to
 Spark's join selection; with adaptive execution the small ranked side is
 broadcast when its measured size allows, and a sort-merge join with skew
-splitting is used otherwise.
+splitting is used otherwise.  The ranked table is bounded by the number of
+distinct (group, value) pairs; it is materialised and broadcast only when its
+counted size is small (:func:`rxlens.operators.aggregation.broadcast_if_small`).
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxlens.operators.aggregation import broadcast_if_small
+
 
 def _order(col: str, descending: bool, nulls_first: bool) -> Column:
     c = F.col(col)
@@ -73,7 +77,7 @@ def rank_by_value(
     ranked = ranked.withColumn(rank_col, F.col(rank_col).cast(T.IntegerType())).drop("__n")
     if k is not None:
         ranked = ranked.where(F.col(rank_col) <= k)
-    return join_null_safe(df, ranked, group_cols + [value_col])
+    return join_null_safe(df, broadcast_if_small(ranked), group_cols + [value_col])
 
 
 def top_k_per_group(
@@ -136,6 +140,8 @@ def number_rows(
     )
     earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__offset", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0))).drop("__cnt")
+    # One plan: Spark reuses the range exchange for both uses of ``ordered``, so
+    # the offsets and the rows see the same partitioning.
     joined = join_null_safe(ordered, stats, ["__pid"] + group_cols)
     return joined.withColumn(
         rank_col, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast(T.IntegerType())

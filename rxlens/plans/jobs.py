@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the input tables (see :mod:`rxlens.plans.inputs`).  Jobs
 that write (snapshots, catalog tables, databases, streams) keep their output
-under the session's shared work folder, see :mod:`rxlens.plans.workspace`.
+under the session's shared work folder, see :mod:`rxlens.workspace`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlens import workspace
 from rxlens.plans import (
     audits,
     estimates,
@@ -22,7 +23,6 @@ from rxlens.plans import (
     publish,
     summaries,
     validation,
-    workspace,
 )
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import tables

@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
 from rxlens.operators.ranking import join_null_safe
-from rxlens.plans import presets, workspace
+from rxlens import workspace
+from rxlens.plans import presets
 from rxlens.plans.validation import validate_clean_tables
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import jdbc, tables

@@ -29,9 +29,11 @@ def test_prescriber_report(spark, sf_dir, duck):
 def test_prescriber_report_never_shuffles_claim_rows(spark, sf_dir):
     df = presets.prescriber_report(inputs.clean_claims(spark, sf_dir))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
-    # Only the small (state, count) table is ranked; the rows meet it in a join.
-    assert "Window [dense_rank" in plan or "dense_rank" in plan
+    # The ranked (state, count) table is materialised and broadcast; the claim
+    # rows go straight from the scan into the join, with no exchange.
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert "Scan ExistingRDD" in plan
 
 
 def test_city_report_prunes_columns(spark, sf_dir):
