@@ -86,11 +86,16 @@ def clean_claims(raw: DataFrame, fill_missing_counts: bool = True) -> DataFrame:
     return parsed.withColumn("tx_count", F.coalesce(F.col("tx_count"), fill))
 
 
+# Relative standard deviation of the HyperLogLog++ prescriber counts: 2% keeps
+# 95% of estimates within 5% (2.5 sigma) with 4 KiB of registers per city.
+APPROX_DISTINCT_RSD = 0.02
+
+
 def _claims_by_city(claims: DataFrame, normalize_keys: bool, approx: bool) -> DataFrame:
     state = C.normalized_key("presc_state") if normalize_keys else F.col("presc_state")
     city = C.normalized_key("presc_city") if normalize_keys else F.col("presc_city")
     distinct = (
-        F.approx_count_distinct("presc_id", rsd=0.01) if approx else F.count_distinct("presc_id")
+        F.approx_count_distinct("presc_id", rsd=APPROX_DISTINCT_RSD) if approx else F.count_distinct("presc_id")
     )
     return (
         claims.where(state.isNotNull() & city.isNotNull())

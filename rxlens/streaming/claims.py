@@ -192,8 +192,9 @@ def latest_claims_stream(
 ) -> StreamingQuery:
     """Merge each batch into a current-version table keyed by (npi, drug, data year).
 
-    The table is partitioned by a hash bucket of the key.  A batch reads only
-    the buckets its rows fall in, merges them with the batch through
+    The table is partitioned by data year and a hash bucket of the key.  A
+    batch reads only the (year, bucket) partitions its rows fall in (landed
+    files carry one data year, restatements included), merges them with the batch through
     :func:`rxlens.plans.publish.latest_versions` (order-independent and
     idempotent, so a replayed batch changes nothing, and an older row arriving
     late loses to the stored newer one), checkpoints the merged rows, and
@@ -208,11 +209,16 @@ def latest_claims_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = bucket_of(publish.latest_versions(batch))
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+        # At most (data years x buckets) pairs, a small bounded list.
+        touched = [(r["data_year"], r["bucket"]) for r in incoming.select("data_year", "bucket").distinct().collect()]
         if not touched:
             return
         if path_exists(spark, table_path):
-            current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+            wanted = None
+            for year, bucket in touched:
+                term = F.col("data_year").eqNullSafe(F.lit(year)) & (F.col("bucket") == bucket)
+                wanted = term if wanted is None else wanted | term
+            current = _read_state(spark, table_path).where(wanted)
             rows = current.drop("bucket").unionByName(incoming.drop("bucket"))
         else:
             rows = incoming.drop("bucket")
@@ -220,7 +226,7 @@ def latest_claims_stream(
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy("data_year", "bucket")
             .parquet(table_path)
         )
 
@@ -231,6 +237,18 @@ def latest_claims_stream(
     return _run(writer, trigger)
 
 
+_STATE_SCHEMA = T.StructType(
+    RAW_CLAIMS_SCHEMA.fields
+    + [T.StructField("data_year", T.StringType()), T.StructField("bucket", T.IntegerType())]
+)
+
+
+def _read_state(spark: SparkSession, table_path: str) -> DataFrame:
+    # An explicit schema keeps the data year text (partition values would
+    # otherwise be inferred as integers).
+    return spark.read.schema(_STATE_SCHEMA).parquet(table_path)
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-version table without its bucket column."""
-    return spark.read.parquet(table_path).drop("bucket")
+    return _read_state(spark, table_path).drop("bucket")
