@@ -8,7 +8,7 @@ of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,3 +276,70 @@ UNPARSABLE_VALUES_SQL = "\nUNION ALL\n".join(
         _failing("years_of_exp", _EXP_INT_SQL),
     ]
 )
+
+
+def file_batch(source_file: Column | str) -> Column:
+    """The delivery number of a landed file ('..._bNNNNNNN.csv'); larger came later."""
+    c = F.col(source_file) if isinstance(source_file, str) else source_file
+    n = F.regexp_extract(c, r"_b([0-9]+)", 1)
+    return F.when(n == "", F.lit(None)).otherwise(n.cast(T.LongType()))
+
+
+def restatement_deltas(raw: DataFrame) -> DataFrame:
+    """Per landed file: the (npi, drug, data year) keys it restates and how much they moved.
+
+    Exact repeats of a landed row are counted once.  Each key is summed per
+    file first, so a key's window holds at most one row per file however
+    many rows the key has; a key restates when an earlier-delivered file
+    carried it.  claims_delta and cost_delta add up (this file - previous
+    file) over the restated keys, nulls ignored.
+    """
+    rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).dropDuplicates()
+    per_file = rows.groupBy(
+        "npi", "drug_name", C.data_year("source_file").alias("data_year"), "source_file"
+    ).agg(
+        F.sum(C.parse_int("total_claim_count")).cast(_L).alias("claims"),
+        F.sum(F.when(~F.isnan(C.parse_decimal("total_drug_cost")), C.parse_decimal("total_drug_cost").cast(T.DecimalType(38, 10)))).alias("cost"),
+    )
+    w = Window.partitionBy("npi", "drug_name", "data_year").orderBy(file_batch("source_file"), "source_file")
+    versions = per_file.select(
+        "*",
+        F.lag("claims").over(w).alias("prev_claims"),
+        F.lag("cost").over(w).alias("prev_cost"),
+        (F.row_number().over(w) > 1).alias("restates"),
+    )
+    return (
+        versions.groupBy("source_file")
+        .agg(
+            F.first("data_year").alias("data_year"),
+            F.count_if("restates").cast(_L).alias("restated_keys"),
+            F.sum(F.when(F.col("restates"), F.col("claims") - F.col("prev_claims"))).cast(_L).alias("claims_delta"),
+            F.coalesce(F.sum(F.when(F.col("restates"), F.col("cost") - F.col("prev_cost"))), F.lit(0))
+            .cast(T.DoubleType())
+            .alias("cost_delta"),
+        )
+    )
+
+
+RESTATEMENT_DELTAS_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT * FROM partd_prescriber_drug WHERE npi IS NOT NULL AND drug_name IS NOT NULL),
+per_file AS (
+  SELECT npi, drug_name,
+         CASE WHEN regexp_extract(source_file, 'partd_([0-9]{{4}})', 1) = '' THEN NULL
+              ELSE regexp_extract(source_file, 'partd_([0-9]{{4}})', 1) END AS data_year,
+         source_file,
+         CAST(sum({_CLAIM_INT_SQL}) AS BIGINT) AS claims,
+         sum(CASE WHEN NOT isnan({_DECIMAL_SQL}) THEN CAST({_DECIMAL_SQL} AS DECIMAL(38, 10)) END) AS cost
+  FROM rows GROUP BY 1, 2, 3, 4),
+versions AS (
+  SELECT *,
+         lag(claims) OVER w AS prev_claims, lag(cost) OVER w AS prev_cost, row_number() OVER w > 1 AS restates
+  FROM per_file
+  WINDOW w AS (PARTITION BY npi, drug_name, data_year
+               ORDER BY TRY_CAST(regexp_extract(source_file, '_b([0-9]+)', 1) AS BIGINT), source_file))
+SELECT source_file, first(data_year) AS data_year, count(*) FILTER (WHERE restates) AS restated_keys,
+       CAST(sum(CASE WHEN restates THEN claims - prev_claims END) AS BIGINT) AS claims_delta,
+       CAST(coalesce(sum(CASE WHEN restates THEN cost - prev_cost END), 0) AS DOUBLE) AS cost_delta
+FROM versions GROUP BY source_file
+"""

@@ -185,6 +185,11 @@ def ge65_suppression_by_state_job(spark: SparkSession, data_dir: str) -> DataFra
     return audits.ge65_suppression_by_state(inputs.raw_claims(spark, data_dir))
 
 
+def restatement_deltas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, the keys it restates and how much their claims and costs moved."""
+    return audits.restatement_deltas(inputs.raw_claims(spark, data_dir))
+
+
 def generic_share_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the share of claims for generic drugs."""
     return audits.generic_share_by_state(inputs.raw_claims(spark, data_dir))

@@ -28,6 +28,7 @@ CASES = [
     (jobs.experience_parse_audit_job, audits.EXPERIENCE_PARSE_AUDIT_SQL),
     (jobs.ge65_suppression_by_state_job, audits.GE65_SUPPRESSION_BY_STATE_SQL),
     (jobs.generic_share_by_state_job, audits.GENERIC_SHARE_BY_STATE_SQL),
+    (jobs.restatement_deltas_job, audits.RESTATEMENT_DELTAS_SQL),
     (jobs.validate_clean_tables_job, validation.VALIDATE_CLEAN_TABLES_SQL),
     (jobs.claims_missing_profile_job, validation.CLAIMS_MISSING_PROFILE_SQL),
     (jobs.cities_missing_profile_job, validation.CITIES_MISSING_PROFILE_SQL),
