@@ -56,7 +56,7 @@ def parse_decimal(c: Column | str) -> Column:
     """Parse decimal text as a double; 'NaN' gives NaN, anything else null."""
     c = _col(c)
     return (
-        F.when(c.rlike(DECIMAL_TEXT), c.try_cast(T.DoubleType()))
+        F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast(T.DoubleType()))
         .when(c.rlike(NAN_TEXT), F.lit(float("nan")))
         .cast(T.DoubleType())
     )

@@ -367,7 +367,7 @@ def yearly_drug_cost_change_job(spark: SparkSession, data_dir: str) -> DataFrame
 def overwrite_prescriber_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the partitioned prescriber table with the current report and read it back."""
     location = workspace.work_root(spark) + "/catalog"
-    table = "prescribers.df_prescriber"
+    table = "prescribers.df_prescriber"  # replaced whole, so earlier contents never matter
     tables.table_overwrite(spark, prescriber_report_job(spark, data_dir), table, ["presc_state"], location)
     return spark.table(table)
 

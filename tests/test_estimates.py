@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from conftest import assert_same_rows, norm_rows
 from pyspark.sql import functions as F
 
 from rxlens.functions.columns import token_count
 from rxlens.functions.udfs import token_count_udf
-from rxlens.plans import estimates, inputs, jobs, prescribing, presets
+from rxlens.plans import estimates, inputs, jobs, prescribing
 
 
 def test_approx_top_drugs_within_bounds(spark, sf_dir):
@@ -129,7 +128,6 @@ def test_cost_outlier_median_is_exact(spark, sf_dir):
     want = med[counts >= 20]
     assert set(got.index) == set(want.index)
     assert all(math.isclose(got.loc[d, "median"], want[d], rel_tol=1e-12) for d in want.index)
-    assert isinstance(pdf, pd.DataFrame)
 
 
 def test_number_rows_spreads_a_hot_group(spark):
@@ -143,7 +141,6 @@ def test_number_rows_spreads_a_hot_group(spark):
         assert sorted(part["rn"]) == list(range(1, len(part) + 1))
         ordered = part.sort_values("rn")
         assert list(zip(ordered["v"], ordered["t"])) == sorted(zip(part["v"], part["t"]))
-    assert presets is not None
 
 
 def test_sample_does_not_depend_on_partitioning(spark, sf_dir):

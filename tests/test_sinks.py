@@ -184,3 +184,18 @@ def test_ingest_counts_rows(spark, sf_dir, duck):
     n = df.write.format("noop").mode("overwrite").save()
     assert obs.get["row_count"] == duck.sql("SELECT count(*) FROM partd_prescriber_drug").fetchall()[0][0]
     assert n is None
+
+
+def test_tables_forgotten_by_the_catalog_are_adopted(spark):
+    # Files at a table's default location with no catalog entry, as a new
+    # session with an in-memory catalog would find them.
+    df = spark.createDataFrame([("a", 1, "X"), ("b", 2, "Y")], "k string, v int, p string")
+    name = "rxlens_test_db.forgotten"
+    tables.ensure_database(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = tables._default_location(spark, name)
+    df.write.mode("overwrite").partitionBy("p").parquet(location)
+    tables.table_append(spark, df, name, ["p"])
+    assert spark.table(name).count() == 4
+    tables.table_overwrite(spark, df.where("k = 'a'"), name, ["p"])
+    assert sorted(map(tuple, spark.table(name).collect())) == [("a", 1, "X")]
