@@ -48,7 +48,8 @@ def scan_parquet(spark: SparkSession, *paths: str) -> DataFrame:
 def scan_csv(spark: SparkSession, paths, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
     """Read CSV as text: every column a string unless ``schema`` says otherwise.
 
-    Quoted empty fields stay '' and unquoted empty fields read as null.
+    With Spark's default options an empty field, quoted or not, reads as null;
+    files written with :data:`LANDED_CSV_OPTIONS` keep '' apart from null.
     """
     reader = spark.read.option("header", header).option("mode", "PERMISSIVE")
     if schema is not None:
