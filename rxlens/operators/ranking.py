@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.operators.aggregation import broadcast_if_small
+from rxlens.workspace import work_root
 
 
 def _order(col: str, descending: bool, nulls_first: bool) -> Column:
@@ -124,25 +125,31 @@ def number_rows(
     sent to a single task: rows are range-partitioned on (group, order) so a
     hot group spreads over many partitions, each partition numbers its own rows
     from a monotonically increasing id, and a small per-(partition, group)
-    table of counts supplies each partition's offset within its group.
+    table of counts supplies each partition's offset within its group.  The
+    sorted rows are checkpointed to the shared checkpoint folder so that both
+    steps read one materialised copy.
     """
     group_cols = list(group_cols)
     keys = [F.col(c).asc_nulls_first() for c in group_cols + list(order_cols)]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_root(df.sparkSession)
+    # Materialised once (reliable checkpoint): the offsets and the numbers must
+    # come from the very same partitioning and ids, which two evaluations of
+    # the plan would not guarantee.
     ordered = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     stats = ordered.groupBy("__pid", *group_cols).agg(
         F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__cnt")
     )
     earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__offset", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0))).drop("__cnt")
-    # One plan: Spark reuses the range exchange for both uses of ``ordered``, so
-    # the offsets and the rows see the same partitioning.
-    joined = join_null_safe(ordered, stats, ["__pid"] + group_cols)
+    # At most (partitions + groups) rows: each partition holds one contiguous key range.
+    joined = join_null_safe(ordered, broadcast_if_small(stats), ["__pid"] + group_cols)
     return joined.withColumn(
         rank_col, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast(T.IntegerType())
     ).drop("__pid", "__mid", "__first", "__offset")
