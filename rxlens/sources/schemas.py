@@ -1,7 +1,7 @@
 """Schemas of the landed inputs and of the clean tables.
 
 The landed claims are text as they arrive; the clean tables are the typed
-contract that every report reads.
+form that every report reads.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def py_parse_int(text):
-    """Reference reading of integer text, written without regular expressions."""
+    """Plain-Python reading of integer text, written without regular expressions."""
     if text is None:
         return None
     body = text.strip(" ")
