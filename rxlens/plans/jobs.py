@@ -364,6 +364,11 @@ def yearly_drug_cost_change_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish.yearly_drug_cost_change(publish.latest_versions(inputs.raw_claims(spark, data_dir)))
 
 
+def prescriber_state_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers whose states or cities change between data years, from current versions."""
+    return publish.prescriber_moves(publish.latest_versions(inputs.raw_claims(spark, data_dir)))
+
+
 def overwrite_prescriber_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the partitioned prescriber table with the current report and read it back."""
     # Used only if the database is new to the session: a fresh folder, so a

@@ -17,7 +17,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -327,3 +327,51 @@ UNION ALL
 SELECT * FROM report
 """
 )
+
+
+def prescriber_moves(latest: DataFrame) -> DataFrame:
+    """Prescribers whose states or cities change from one data year to the next.
+
+    From current claim versions: per (npi, data year) the distinct states and
+    cities (texts exact, '|'-joined in code-point order); a row is output for
+    each year whose sets differ from the prescriber's previous data year.
+    Each prescriber's window holds one row per data year.
+    """
+    per_year = latest.groupBy("npi", "data_year").agg(
+        F.array_join(F.array_sort(F.collect_set("nppes_provider_state")), "|").alias("states"),
+        F.array_join(F.array_sort(F.collect_set("nppes_provider_city")), "|").alias("cities"),
+    )
+    w = Window.partitionBy("npi").orderBy(F.col("data_year").asc_nulls_first())
+    steps = per_year.select(
+        "npi",
+        F.lag("data_year").over(w).alias("from_year"),
+        F.col("data_year").alias("to_year"),
+        F.lag("states").over(w).alias("from_states"),
+        F.col("states").alias("to_states"),
+        F.lag("cities").over(w).alias("from_cities"),
+        F.col("cities").alias("to_cities"),
+        (F.row_number().over(w) > 1).alias("__has_prev"),
+    )
+    return steps.where(
+        F.col("__has_prev")
+        & (~F.col("from_states").eqNullSafe(F.col("to_states")) | ~F.col("from_cities").eqNullSafe(F.col("to_cities")))
+    ).drop("__has_prev")
+
+
+PRESCRIBER_MOVES_SQL = (
+    "WITH latest_rows AS (" + LATEST_VERSIONS_SQL + """),
+per_year AS (
+  SELECT npi, data_year,
+         coalesce(string_agg(DISTINCT nppes_provider_state, '|' ORDER BY nppes_provider_state), '') AS states,
+         coalesce(string_agg(DISTINCT nppes_provider_city, '|' ORDER BY nppes_provider_city), '') AS cities
+  FROM latest_rows GROUP BY npi, data_year),
+steps AS (
+  SELECT npi, lag(data_year) OVER w AS from_year, data_year AS to_year,
+         lag(states) OVER w AS from_states, states AS to_states,
+         lag(cities) OVER w AS from_cities, cities AS to_cities,
+         row_number() OVER w > 1 AS has_prev
+  FROM per_year WINDOW w AS (PARTITION BY npi ORDER BY data_year ASC NULLS FIRST))
+SELECT npi, from_year, to_year, from_states, to_states, from_cities, to_cities FROM steps
+WHERE has_prev AND (from_states IS DISTINCT FROM to_states OR from_cities IS DISTINCT FROM to_cities)
+"""
+)

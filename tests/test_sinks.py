@@ -135,6 +135,10 @@ def test_yearly_drug_cost_change(spark, sf_dir, duck):
     assert_same_rows(jobs.yearly_drug_cost_change_job(spark, sf_dir), duck, publish.YEARLY_DRUG_COST_CHANGE_SQL)
 
 
+def test_prescriber_moves(spark, sf_dir, duck):
+    assert_same_rows(jobs.prescriber_state_moves_job(spark, sf_dir), duck, publish.PRESCRIBER_MOVES_SQL)
+
+
 def _landing(spark, tmp, files):
     for name, df in files.items():
         df.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(tmp, "staging", name))
