@@ -140,3 +140,11 @@ def test_results_do_not_depend_on_ansi_mode(spark, sf_dir, duck):
         assert presets.city_report(presets.clean_cities(places), presets.clean_claims(claims)).count() == 5
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_reports_run_without_python_or_global_sort(spark, sf_dir):
+    cities, claims = inputs.clean_cities(spark, sf_dir), inputs.clean_claims(spark, sf_dir)
+    for df in (presets.city_report(cities, claims), presets.prescriber_report(claims)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan
+        assert "rangepartitioning" not in plan
