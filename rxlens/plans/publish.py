@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -62,6 +63,20 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFram
     return spark.read.parquet(f"{folder}/{name}"), folder
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps, each of which submits Spark jobs, from parallel driver threads.
+
+    Spark schedules jobs from several threads side by side, so steps that
+    cannot fill the cluster on their own (a one-file snapshot, a database
+    write) overlap instead of queueing.  Results come back in step order; the
+    first failure is raised after all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _report_root(targets: PublishTargets, report: str) -> str:
     """Each report keeps its snapshots in its own folder below the output root."""
     return f"{targets.output_root.rstrip('/')}/{report}"
@@ -95,28 +110,44 @@ def publish_reports(
         claims = claims.dropDuplicates()
     claims, staging = stage_table(spark, claims, "clean_claims")
 
-    findings = validate_clean_tables(cities, claims)
     findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"
-    findings.repartition(1).write.mode("overwrite").parquet(findings_path)
-    flagged = spark.read.parquet(findings_path).where(
-        (F.col("missing_count") > 0) | (F.col("duplicate_rows") > 0)
-    ).count()
-    if flagged:
-        log.warning("validation recorded %d column findings in %s", flagged, findings_path)
-
     city, city_obs = _count_rows(presets.city_report(cities, claims), "city_report")
     presc, presc_obs = _count_rows(presets.prescriber_report(claims), "prescriber_report")
-    city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
-    presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
+
+    def record_findings() -> None:
+        validate_clean_tables(cities, claims).repartition(1).write.mode("overwrite").parquet(findings_path)
+        flagged = spark.read.parquet(findings_path).where(
+            (F.col("missing_count") > 0) | (F.col("duplicate_rows") > 0)
+        ).count()
+        if flagged:
+            log.warning("validation recorded %d column findings in %s", flagged, findings_path)
+
+    # Independent Spark jobs, submitted together so they share the cluster.
+    _, city_path, presc_path = run_concurrently(
+        record_findings,
+        lambda: file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1),
+        lambda: file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2),
+    )
     workspace.remove_run_folder(spark, staging)
 
     city_written = spark.read.orc(city_path)
     presc_written = spark.read.parquet(presc_path)
-    tables.table_append(spark, city_written, targets.city_table, ["state_name"], targets.catalog_location)
-    tables.table_append(spark, presc_written, targets.prescriber_table, ["presc_state"], targets.catalog_location)
+    sinks = [
+        lambda: tables.table_append(spark, city_written, targets.city_table, ["state_name"], targets.catalog_location),
+        lambda: tables.table_append(
+            spark, presc_written, targets.prescriber_table, ["presc_state"], targets.catalog_location
+        ),
+    ]
     if targets.jdbc_url:
-        jdbc.jdbc_append(city_written, targets.jdbc_url, targets.city_db_table, targets.jdbc_properties, targets.jdbc_partitions)
-        jdbc.jdbc_append(presc_written, targets.jdbc_url, targets.prescriber_db_table, targets.jdbc_properties, targets.jdbc_partitions)
+        sinks += [
+            lambda: jdbc.jdbc_append(
+                city_written, targets.jdbc_url, targets.city_db_table, targets.jdbc_properties, targets.jdbc_partitions
+            ),
+            lambda: jdbc.jdbc_append(
+                presc_written, targets.jdbc_url, targets.prescriber_db_table, targets.jdbc_properties, targets.jdbc_partitions
+            ),
+        ]
+    run_concurrently(*sinks)
     counts = [
         ("city_report", int(city_obs.get["rows"])),
         ("prescriber_report", int(presc_obs.get["rows"])),
