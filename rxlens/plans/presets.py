@@ -80,8 +80,11 @@ def clean_claims(raw: DataFrame, fill_missing_counts: bool = True) -> DataFrame:
     evaluated once by Spark and never brought to Python.
     """
     parsed = parse_claim_rows(raw)
-    if not fill_missing_counts:
-        return parsed
+    return fill_claim_counts(parsed) if fill_missing_counts else parsed
+
+
+def fill_claim_counts(parsed: DataFrame) -> DataFrame:
+    """Fill missing claim counts of parsed rows with their truncated mean (a scalar subquery)."""
     fill = claim_count_fill(parsed).select("fill_value").scalar()
     return parsed.withColumn("tx_count", F.coalesce(F.col("tx_count"), fill))
 

@@ -6,8 +6,8 @@ and (optionally) a database.  Each report is computed once: it is written to
 its snapshot first, and the other sinks read the written snapshot back, which
 also cuts the lineage so a lost executor never recomputes a report.  The clean
 claims are staged once as Parquet in the shared work folder for the validation
-and both reports, so the landed claims are scanned twice in all: once for the
-fill mean and once to write the staged table.
+and both reports; the landed text is scanned and parsed once, and the fill
+mean is read from the staged Parquet.
 """
 
 from __future__ import annotations
@@ -105,10 +105,12 @@ def publish_reports(
     places = scan_folder(spark, places_folder)
     raw = scan_folder(spark, claims_folder, RAW_CLAIMS_SCHEMA)
     cities = presets.clean_cities(places)
-    claims = presets.clean_claims(raw)
+    # The landed text is parsed once into the staged table; the fill mean is
+    # then a one-column read of the staged Parquet, not a second text scan.
+    parsed, staging = stage_table(spark, presets.parse_claim_rows(raw), "parsed_claims")
+    claims = presets.fill_claim_counts(parsed)
     if dedupe:
-        claims = claims.dropDuplicates()
-    claims, staging = stage_table(spark, claims, "clean_claims")
+        claims, dedupe_staging = stage_table(spark, claims.dropDuplicates(), "clean_claims")
 
     findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"
     city, city_obs = _count_rows(presets.city_report(cities, claims), "city_report")
@@ -129,6 +131,8 @@ def publish_reports(
         lambda: file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2),
     )
     workspace.remove_run_folder(spark, staging)
+    if dedupe:
+        workspace.remove_run_folder(spark, dedupe_staging)
 
     city_written = spark.read.orc(city_path)
     presc_written = spark.read.parquet(presc_path)

@@ -203,3 +203,24 @@ def test_tables_forgotten_by_the_catalog_are_adopted(spark):
     assert spark.table(name).count() == 4
     tables.table_overwrite(spark, df.where("k = 'a'"), name, ["p"])
     assert sorted(map(tuple, spark.table(name).collect())) == [("a", 1, "X")]
+
+
+def test_publish_with_dedupe_counts_deduplicated_reports(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="pub-")
+    targets = publish.PublishTargets(
+        output_root=out,
+        city_table="rxlens_test_db.pub_city",
+        prescriber_table="rxlens_test_db.pub_presc",
+    )
+    for t in (targets.city_table, targets.prescriber_table):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    counts = dict(
+        publish.publish_reports(
+            spark, f"{sf_dir}/us_places.parquet", f"{sf_dir}/partd_prescriber_drug.parquet", targets, RUN, dedupe=True
+        ).collect()
+    )
+    clean = jobs.clean_claims_job(spark, sf_dir).dropDuplicates()
+    assert counts["prescriber_report"] == presets.prescriber_report(clean).count()
+    assert counts["city_report"] == jobs.city_report_job(spark, sf_dir).count()
+    assert spark.table(targets.city_table).count() == counts["city_report"]
+    assert os.path.isdir(file_sinks.snapshot_folder(os.path.join(out, "city"), RUN))
