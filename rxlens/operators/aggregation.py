@@ -62,4 +62,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     work_root(df.sparkSession)
     staged = df.checkpoint(eager=True)
+    # A checkpoint keeps its source's column identities; fresh aliases let it
+    # be joined back to that source without a self-join ambiguity.
+    staged = staged.select(*[F.col(c).alias(c) for c in staged.columns])
     return F.broadcast(staged) if staged.count() <= max_rows else staged

@@ -143,6 +143,8 @@ def number_rows(
         .withColumn("__mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    # Fresh column identities, so the result can be joined back to ``df``.
+    ordered = ordered.select(*[F.col(c).alias(c) for c in ordered.columns])
     stats = ordered.groupBy("__pid", *group_cols).agg(
         F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__cnt")
     )

@@ -66,3 +66,24 @@ def test_matches_sql_in_order(spark, sf_dir, duck, job, sql):
 def test_odd_tables(spark, odd_dir, job, sql):
     # The odd tables carry nulls, repeated rows and repeated keys.
     assert_same_rows(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.late_row_report_job, audits.LATE_ROW_REPORT_SQL),
+        (jobs.file_ingest_audit_job, audits.FILE_INGEST_AUDIT_SQL),
+        (jobs.cost_per_day_outliers_job, estimates.COST_PER_DAY_OUTLIERS_SQL),
+        (jobs.number_claims_by_state_job, ordering.NUMBER_CLAIMS_BY_STATE_SQL),
+        (jobs.rank_claims_with_gaps_job, ordering.RANK_CLAIMS_WITH_GAPS_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_without_adaptive_execution(spark, sf_dir, duck, job, sql):
+    # Side tables materialised and joined back must also plan without runtime re-planning.
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_same_rows(job(spark, sf_dir), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
