@@ -31,6 +31,7 @@ def _parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--jdbc-properties", default=None, help="JSON file of connection properties")
     p.add_argument("--run-ts", default=None, help="run time (ISO 8601, UTC); default now")
     p.add_argument("--idempotent", action="store_true", help="replace this run's rows instead of appending")
+    p.add_argument("--dedupe", action="store_true", help="drop whole-row duplicate claims after the fill")
     return p.parse_args(argv)
 
 
@@ -69,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
             marker = publish.republish_run(spark, cities, claims, targets, run_ts)
             log.info("run %s published; marker %s", run_ts.isoformat(), marker)
         else:
-            counts = publish.publish_reports(spark, args.places, args.claims, targets, run_ts)
+            counts = publish.publish_reports(spark, args.places, args.claims, targets, run_ts, dedupe=args.dedupe)
             for row in counts.collect():
                 log.info("%s: %d rows", row["report"], row["row_count"])
         return 0
