@@ -1,0 +1 @@
+"""Column expressions: text parsing, missing-value tests, check digits, fingerprints, and a pandas UDF."""

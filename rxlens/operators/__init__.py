@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleaning, quality profiles, aggregation, skew-safe ranking, graphs."""

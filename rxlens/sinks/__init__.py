@@ -1,0 +1 @@
+"""Writers: file snapshots, partitioned catalog tables and JDBC databases."""
