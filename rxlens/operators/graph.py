@@ -47,6 +47,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(center).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and exact sum of 64-bit row hashes of a set of edges."""
+    hashed = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed)).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) for every node on an edge; the component is its smallest node.
 
@@ -55,12 +61,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``max_rounds`` (far beyond the logarithmic bound).
     """
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # Converged: every component is a star around its smallest node.
