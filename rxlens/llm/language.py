@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlens.llm.common import table
+from rxlens.llm.shingles import mix
 
 SAMPLE_TEXTS = 600
 SAMPLE_CHARS = 1500
@@ -45,22 +46,29 @@ def words(text: str | None) -> list[str]:
     return found if any(c.isalpha() for w in found for c in w) else []
 
 
-def features(word: str) -> np.ndarray:
-    """Hash buckets of a word's lexicon entry, affixes and letter n-grams."""
-    shown = f"^{word[:40]}$"
-    names = ["=" + word[:40]]
-    names += ["<" + shown[: k + 1] for k in (1, 2, 3)] + [">" + shown[-k - 1 :] for k in (1, 2, 3, 4)]
-    names += [shown[i : i + k] for k in (1, 2, 3) for i in range(len(shown) - k + 1)]
-    data = "\n".join(names).encode()
-    # FNV-1a over the bytes of each name, the same in every process.
-    out, value = [], 2166136261
-    for byte in data:
-        if byte == 10:
-            out.append(value % BUCKETS)
-            value = 2166136261
-        else:
-            value = (value ^ byte) * 16777619 & 0xFFFFFFFF
-    return np.array([*out, value % BUCKETS])
+def features(vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash buckets of all words' features, one word after the other, and where each word's begin.
+
+    With its edges marked, a word's letter n-grams of up to four include its
+    prefixes and suffixes.  The whole word is its entry in the lexicon.
+    """
+    marked = [f"^{w[:40]}$" for w in vocabulary]
+    sizes = np.array([len(m) for m in marked])
+    codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner = np.repeat(np.arange(len(marked)), sizes)
+    at = (np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint64)
+    names, owners = [np.add.reduceat(mix(codes + (at << np.uint64(32))), np.cumsum(sizes) - sizes)], [np.arange(len(marked))]
+    gram = np.zeros(len(codes), np.uint64)
+    for size in range(1, 5):
+        last = len(codes) - size + 1
+        gram = gram[:last] * np.uint64(0x100000001B3) + codes[size - 1 :]
+        inside = owner[:last] == owner[size - 1 :]
+        names.append(mix(gram[inside] + np.uint64(size)))
+        owners.append(owner[:last][inside])
+    order = np.argsort(np.concatenate(owners), kind="stable")
+    buckets = (np.concatenate(names)[order] % np.uint64(BUCKETS)).astype(np.int64)
+    counts = np.bincount(np.concatenate(owners), minlength=len(marked))
+    return buckets, np.cumsum(counts) - counts
 
 
 def marginals(emission: np.ndarray, transition: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -91,7 +99,6 @@ def train(samples: list[tuple[str, str]], seed: int = 7) -> dict | None:
     for text, language in samples:
         own = words(text)
         snippets += [(own[i : i + SNIPPET_WORDS], languages.index(language)) for i in range(0, len(own), SNIPPET_WORDS)]
-    known: dict[str, np.ndarray] = {}
     weights, transition = np.zeros((BUCKETS, len(languages))), np.zeros((len(languages),) * 2)
     squares, step_squares = np.full_like(weights, 1e-6), np.full_like(transition, 1e-6)
     one = np.eye(len(languages))
@@ -108,17 +115,14 @@ def train(samples: list[tuple[str, str]], seed: int = 7) -> dict | None:
         for low in range(0, count, 32):
             rows = min(32, count - low)
             part = slice(low * SEQUENCE_WORDS, (low + rows) * SEQUENCE_WORDS)
-            buckets = [known[w] if w in known else known.setdefault(w, features(w)) for w in joined[part]]
-            starts = np.cumsum([0] + [len(b) for b in buckets[:-1]])
-            flat = np.concatenate(buckets)
+            flat, starts = features(joined[part])
             truth = one[np.array(labels[part])].reshape(rows, SEQUENCE_WORDS, -1)
             scores = np.add.reduceat(weights[flat], starts).reshape(truth.shape)
             chance = marginals(scores, transition, np.full(rows, SEQUENCE_WORDS))
-            gradient = np.zeros_like(weights)
             error = (truth - chance).reshape(-1, len(languages))
-            np.add.at(gradient, flat, np.repeat(error, [len(b) for b in buckets], axis=0))
-            touched = np.unique(flat)
-            g = gradient[touched]
+            touched, place = np.unique(flat, return_inverse=True)
+            rows_of = np.repeat(np.arange(len(error)), np.diff(starts, append=len(flat)))
+            g = np.stack([np.bincount(place, error[rows_of, k], len(touched)) for k in range(len(languages))], axis=1)
             squares[touched] += g * g
             weights[touched] += 0.2 * g / np.sqrt(squares[touched])
             # Pairs: those seen less those expected, with the neighbours' probabilities.
@@ -155,26 +159,37 @@ def _groups(lengths: np.ndarray) -> Iterator[np.ndarray]:
         low = high
 
 
-def shares(texts: list[str | None], model: dict, cache: dict[str, int], table: list[np.ndarray]) -> np.ndarray:
+class Scores:
+    """Scores per language of the words met so far, forgotten when there are too many."""
+
+    def __init__(self, model: dict):
+        self.weights = model["weights"]
+        self.index: dict[str, int] = {}
+        self.rows = np.empty((0, self.weights.shape[1]), np.float32)
+
+    def learn(self, texts: list[list[str]]) -> None:
+        if len(self.index) > CACHED_WORDS:
+            self.index, self.rows = {}, self.rows[:0]
+        new = list({word for own in texts for word in own if word not in self.index})
+        if new:
+            flat, starts = features(new)
+            self.index.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+            self.rows = np.concatenate((self.rows, np.add.reduceat(self.weights[flat], starts)))
+
+
+def shares(texts: list[str | None], model: dict, scores: Scores) -> np.ndarray:
     """Each text's share of words per language; zeros for a text without words."""
-    size = len(model["languages"])
-    out = np.zeros((len(texts), size))
+    out = np.zeros((len(texts), len(model["languages"])))
     split = [words(t) for t in texts]
     for group in _groups(np.array([len(w) for w in split])):
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-            table.clear()
+        scores.learn([split[i] for i in group])
         lengths = np.array([len(split[i]) for i in group])
         index = np.zeros((len(group), lengths.max()), np.int64)
         for row, i in enumerate(group):
-            own = split[i]
-            for word in set(own).difference(cache):
-                cache[word] = len(table)
-                table.append(model["weights"][features(word)].sum(axis=0))
-            index[row, : len(own)] = [cache[w] for w in own]
-        chance = marginals(np.array(table)[index], model["transition"], lengths)
+            index[row, : lengths[row]] = [scores.index[w] for w in split[i]]
+        chance = marginals(scores.rows[index], model["transition"].astype(np.float32), lengths)
         chance[np.arange(lengths.max()) >= lengths[:, None]] = 0
-        out[group] = chance.sum(axis=1) / lengths[:, None]
+        out[group] = chance.sum(axis=1, dtype=np.float64) / lengths[:, None]
     return out
 
 
@@ -182,9 +197,9 @@ def identify(text: Column, model: dict | None) -> Column:
     """Struct (language, score) of each text: the language most of its words are in, and their share."""
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cache, table = {}, []
+        scores = Scores(model) if model else None
         for batch in batches:
-            found = shares(list(batch), model, cache, table) if model else np.zeros((len(batch), 1))
+            found = shares(list(batch), model, scores) if model else np.zeros((len(batch), 1))
             names = np.array(model["languages"] if model else [UNKNOWN], dtype=object)
             best = found.max(axis=1)
             yield pd.DataFrame({"language": np.where(best > 0, names[found.argmax(axis=1)], UNKNOWN), "score": np.minimum(best, 1.0)})
