@@ -11,16 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns end in \z, as $ would also match before a final line break.
 # Integer text: optional spaces, optional sign, digits, an optional fraction,
 # optional spaces.  Group 1 is the integer part that survives truncation.
-INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+INT_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 # A bare fraction such as '.5' or '-.25' truncates to zero.
-BARE_FRACTION_TEXT = r"^ *[+-]?\.[0-9]+ *$"
+BARE_FRACTION_TEXT = r"^ *[+-]?\.[0-9]+ *\z"
 # Decimal text accepted as a double: optional sign, digits with an optional
 # fraction (or a bare fraction), optional spaces around.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 # The literal not-a-number marker, any case, spaces around allowed.
-NAN_TEXT = r"^ *[Nn][Aa][Nn] *$"
+NAN_TEXT = r"^ *[Nn][Aa][Nn] *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -146,7 +147,7 @@ def npi_problem(c: Column | str) -> Column:
     c = _col(c)
     return (
         F.when(c.isNull(), F.lit("missing"))
-        .when(~c.rlike(r"^[0-9]{10}$"), F.lit("format"))
+        .when(~c.rlike(r"^[0-9]{10}\z"), F.lit("format"))
         .when(~luhn_valid_npi(c), F.lit("check_digit"))
     )
 
@@ -174,11 +175,14 @@ def exact_money_sum(c: Column | str) -> Column:
     """Sum of a double money column ignoring null and NaN, 0 when none.
 
     Summed as a decimal so the total is exact and does not depend on how rows
-    are partitioned or ordered, then returned as a double.
+    are partitioned or ordered, then returned as a double.  Values too large
+    for the decimal are summed as doubles and added.
     """
     c = _col(c)
-    kept = F.when(~F.isnan(c), c.cast(T.DecimalType(38, 10)))
-    return F.coalesce(F.sum(kept), F.lit(0).cast(T.DecimalType(38, 10))).cast(T.DoubleType())
+    money = T.DecimalType(38, 10)
+    exact = F.when(~F.isnan(c), c.try_cast(money))
+    large = F.when(~F.isnan(c) & c.try_cast(money).isNull(), c)
+    return F.coalesce(F.sum(exact), F.lit(0).cast(money)).cast(T.DoubleType()) + F.coalesce(F.sum(large), F.lit(0.0))
 
 
 def row_fingerprint(df_schema: T.StructType, seed: str = "rxlens") -> Column:

@@ -345,10 +345,11 @@ def archive_claims_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unparsable_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write failing raw values to a quarantine table and return it."""
+    """Write failing raw values to a quarantine table and the rows without any to a table of their own; return the first."""
     folder = workspace.run_folder(spark, "quarantine")
-    bad, _passed = audits.split_unparsable(inputs.raw_claims(spark, data_dir))
+    bad, passed = audits.split_unparsable(inputs.raw_claims(spark, data_dir))
     bad.write.mode("overwrite").parquet(f"{folder}/unparsable_values")
+    passed.write.mode("overwrite").parquet(f"{folder}/parsable_rows")
     return spark.read.parquet(f"{folder}/unparsable_values")
 
 

@@ -63,6 +63,12 @@ def _drug_documents(claims: DataFrame) -> DataFrame:
     )
 
 
+def _drug_vectorizer(docs: DataFrame, output: str) -> CountVectorizer:
+    """0/1 vectors over every drug that occurs, however many there are."""
+    drugs = docs.select(F.explode("drugs").alias("drug")).distinct().count()
+    return CountVectorizer(inputCol="drugs", outputCol=output, minDF=1.0, binary=True, vocabSize=max(drugs, 1))
+
+
 def prescriber_drug_clusters(claims: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Cluster prescribers by drug mix: presc_id, cluster, claim_rows, distinct drugs.
 
@@ -72,7 +78,7 @@ def prescriber_drug_clusters(claims: DataFrame, k: int = 8, seed: int = 7) -> Da
     docs = _drug_documents(claims)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="drugs", outputCol="counts", minDF=1.0, binary=True),
+            _drug_vectorizer(docs, "counts"),
             Normalizer(inputCol="counts", outputCol="features", p=2.0),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", distanceMeasure="cosine"),
         ]
@@ -129,7 +135,7 @@ def specialty_model(claims: DataFrame, holdout: float = 0.2, seed: int = 11) ->
     test = labelled.where(bucket < cut)
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="drugs", outputCol="features", minDF=1.0, binary=True),
+            _drug_vectorizer(train, "features"),
             StringIndexer(inputCol="specialty", outputCol="label", handleInvalid="keep"),
             NaiveBayes(featuresCol="features", labelCol="label", modelType="bernoulli", smoothing=1.0),
         ]

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
-from rxlens.operators.ranking import join_null_safe
 from rxlens import workspace
 from rxlens.plans import presets
 from rxlens.plans.validation import validate_clean_tables
@@ -272,10 +271,9 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull())
     if "data_year" not in rows.columns:
         rows = rows.withColumn("data_year", C.data_year("source_file"))
-    keys = ["npi", "drug_name", "data_year"]
-    latest = rows.groupBy(*keys).agg(F.max("received_at").alias("__latest"))
-    joined = join_null_safe(rows, latest, keys)
-    return joined.where(F.col("received_at") == F.col("__latest")).select(*rows.columns).dropDuplicates()
+    newest = Window.partitionBy("npi", "drug_name", "data_year").orderBy(F.col("received_at").desc())
+    ranked = rows.where(F.col("received_at").isNotNull()).withColumn("__rank", F.rank().over(newest))
+    return ranked.where("__rank = 1").select(*rows.columns).dropDuplicates()
 
 
 def yearly_drug_cost_change(latest: DataFrame) -> DataFrame:
@@ -283,17 +281,10 @@ def yearly_drug_cost_change(latest: DataFrame) -> DataFrame:
     totals = latest.groupBy("drug_name", "data_year").agg(
         C.exact_money_sum(C.parse_decimal("total_drug_cost")).alias("total_cost")
     )
-    prev = totals.select(
-        F.col("drug_name").alias("__drug"),
-        (F.col("data_year").cast(T.IntegerType()) + 1).alias("__year"),
-        F.col("total_cost").alias("prev_cost"),
-    )
-    joined = totals.join(
-        prev,
-        (totals["drug_name"] == prev["__drug"]) & (totals["data_year"].cast(T.IntegerType()) == prev["__year"]),
-        "left",
-    )
-    return joined.select(
+    year = F.col("data_year").cast(T.IntegerType())
+    order = Window.partitionBy("drug_name").orderBy(year)
+    prev = F.when(F.lag(year).over(order) == year - 1, F.lag("total_cost").over(order))
+    return totals.withColumn("prev_cost", prev).select(
         "drug_name",
         "data_year",
         "total_cost",

@@ -97,9 +97,10 @@ def _format_of(name: str) -> str | None:
 def list_data_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Data files of a folder grouped by format; a plain file is its own folder.
 
-    Raises ``ValueError`` when the folder holds no data file or a file of an
-    unknown format.  Spark's own output folders (``x.parquet/part-*``) count as
-    one file of the folder's format.
+    Sub-folders are read too; marker files and folders are not.  Raises
+    ``ValueError`` when there is no data file or one of an unknown format.
+    Spark's own output folders (``x.parquet/part-*``) count as one file of the
+    folder's format.
     """
     jvm, conf, jpath, fs = _hadoop_fs(spark, folder)
     if not fs.exists(jpath):
@@ -108,13 +109,15 @@ def list_data_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     entries = [status] if status.isFile() else list(fs.listStatus(jpath))
     by_format: dict[str, list[str]] = {}
     unknown = []
-    for st in entries:
+    while entries:
+        st = entries.pop()
         name = st.getPath().getName()
         if _is_marker(name):
             continue
         fmt = _format_of(name)
         if fmt is None:
             if st.isDirectory():
+                entries += list(fs.listStatus(st.getPath()))
                 continue
             unknown.append(name)
             continue
@@ -181,8 +184,19 @@ def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None =
             reader = spark.read.format(fmt)
             if fmt == "json" and schema is not None:
                 reader = reader.schema(schema)
-            df = reader.load(files)
-            parts.append(df if schema is None else _conform(df, schema, folder))
+            if fmt == "json":
+                groups_of_files = [files]
+            else:
+                # Files of one schema are read together, so that a column one file lacks is noticed.
+                with ThreadPoolExecutor(max_workers=16) as pool:
+                    schemas = list(pool.map(lambda p, fmt=fmt: spark.read.format(fmt).load(p).schema.simpleString(), files))
+                by_schema: dict[str, list[str]] = {}
+                for path, own in zip(files, schemas, strict=True):
+                    by_schema.setdefault(own, []).append(path)
+                groups_of_files = list(by_schema.values())
+            for paths in groups_of_files:
+                df = reader.load(paths)
+                parts.append(df if schema is None else _conform(df, schema, folder))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=schema is None)

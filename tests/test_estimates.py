@@ -26,7 +26,7 @@ def test_approx_top_drugs_within_bounds(spark, sf_dir):
             assert drug in got
 
 
-def test_misra_gries_with_tiny_capacity_still_bounded(spark):
+def test_top_values_with_tiny_capacity_still_bounded(spark):
     # Made-up skewed values: one value holds a third of the rows.
     rows = [("hot",)] * 300 + [(f"v{i % 40}",) for i in range(600)]
     df = spark.createDataFrame(rows, "k string").repartition(4)

@@ -85,3 +85,15 @@ def test_missing_test_by_type(spark):
         C.is_missing("s", df.schema["s"].dataType), C.is_missing("d", df.schema["d"].dataType), C.is_missing("i", df.schema["i"].dataType)
     ).collect()
     assert [tuple(r) for r in rows] == [(True, True, True), (False, False, False)]
+
+
+def test_text_ending_in_a_line_break_is_no_number(spark):
+    df = spark.createDataFrame([("12\n", "1234567893\n")], "n string, npi string")
+    row = df.select(C.parse_int("n").alias("i"), C.parse_decimal("n").alias("d"), C.npi_problem("npi").alias("p")).first()
+    assert tuple(row) == (None, None, "format")
+
+
+def test_money_sum_takes_values_beyond_the_decimal(spark):
+    df = spark.createDataFrame([(1e30,), (0.1,), (0.2,), (None,), (float("nan"),)], "c double")
+    assert df.select(C.exact_money_sum("c")).first()[0] == 1e30
+    assert df.where("c < 1").select(C.exact_money_sum("c")).first()[0] == 0.3

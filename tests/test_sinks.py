@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from conftest import assert_same_rows
@@ -105,6 +106,17 @@ def test_dynamic_partition_replace_keeps_other_runs(spark):
     assert sorted(map(tuple, spark.table(name).collect())) == [("x", 1, "r1"), ("y", 2, "r1"), ("z", 3, "r2")]
 
 
+def test_rerun_leaves_no_partition_of_the_earlier_run(spark):
+    name = f"reruns_{uuid.uuid4().hex[:8]}.t"
+    schema = "k string, run string, state string"
+    first = spark.createDataFrame([("a", "r'1", "NY"), ("b", "r'1", "CA"), ("c", "r2", "NY")], schema)
+    again = spark.createDataFrame([("d", "r'1", "CA"), ("e", "r'1", None)], schema)
+    for df in (first, again, again):
+        tables.table_replace_partitions(spark, df, name, ["run", "state"])
+    got = {tuple(r) for r in spark.table(name).select("k", "run", "state").collect()}
+    assert got == {("c", "r2", "NY"), ("d", "r'1", "CA"), ("e", "r'1", None)}
+
+
 def test_jdbc_append_overwrite(spark):
     url = "jdbc:derby:memory:rxlens_sink_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,3 +58,22 @@ def test_parquet_scan_prunes_columns(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city:string,state_id:string>" in plan
     assert "PushedFilters: [IsNotNull(state_id), EqualTo(state_id,CA)]" in plan
+
+
+def test_sub_folders_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([(1, "a")], "id int, t string").write.parquet(folder + "/one.parquet")
+    spark.createDataFrame([("b", 2)], "t string, id int").write.parquet(folder + "/2014/staged")
+    spark.createDataFrame([(3, "c")], "id int, t string").write.option("header", True).csv(folder + "/2015/csv")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("t", T.StringType())])
+    assert {tuple(r) for r in scan_folder(spark, folder, schema).collect()} == {(1, "a"), (2, "b"), (3, "c")}
+
+
+def test_column_missing_from_one_parquet_file_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    spark.createDataFrame([(1, "a")], "id int, t string").write.parquet(folder + "/one.parquet")
+    spark.createDataFrame([(2,)], "id int").write.parquet(folder + "/two.parquet")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("t", T.StringType())])
+    with pytest.raises(ValueError, match="required columns missing"):
+        scan_folder(spark, folder, schema)
+    assert {tuple(r) for r in scan_folder(spark, folder).select("id", "t").collect()} == {(1, "a"), (2, None)}
