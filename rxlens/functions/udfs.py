@@ -1,21 +1,16 @@
-"""Python UDF versions of column functions, for callers that need them.
-
-The built-in expression in :mod:`rxlens.functions.columns` is the one the
-reports use; this Arrow-batched pandas UDF computes the same count and exists
-for pipelines that must run the count in Python (for example next to other
-Python logic in the same stage).  Unlike a row-at-a-time UDF it is null-safe
-and vectorised.
-"""
+"""Functions that query text can call by name."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
+
 
+def register_functions(spark: SparkSession) -> None:
+    """Make the session know ``token_count(text)``: pieces of a single-space split, empty ones counted; null stays null.
 
-@F.pandas_udf(T.IntegerType())
-def token_count_udf(values: pd.Series) -> pd.Series:
-    """Pieces of a single-space split, empty pieces counted; null stays null."""
-    counts = values.str.count(" ") + 1
-    return counts.astype("Int32")
+    The body is SQL, so Spark puts it into the calling plan and no row goes through Python.
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION token_count(value STRING) RETURNS INT "
+        "RETURN length(value) - length(replace(value, ' ', '')) + 1"
+    )

@@ -343,3 +343,46 @@ SELECT source_file, first(data_year) AS data_year, count(*) FILTER (WHERE restat
        CAST(coalesce(sum(CASE WHEN restates THEN cost - prev_cost END), 0) AS DOUBLE) AS cost_delta
 FROM versions GROUP BY source_file
 """
+
+
+def late_file_latency(raw: DataFrame) -> DataFrame:
+    """Per data year, its last file to restate a key of an earlier one, and how long after the year it arrived.
+
+    A file restates when it holds an (npi, drug) that a file of the same year had
+    held before it arrived.  One aggregation per key finds both ends.
+    """
+    arrivals = raw.groupBy("source_file").agg(F.max("received_at").alias("arrived_at"))
+    held = raw.select("npi", "drug_name", "source_file").distinct().join(arrivals, "source_file")
+    file = F.struct("arrived_at", "source_file")
+    keys = held.groupBy(C.data_year("source_file").alias("data_year"), "npi", "drug_name").agg(
+        F.min("arrived_at").alias("first"), F.max(file).alias("last")
+    )
+    restates = F.col("npi").isNotNull() & F.col("drug_name").isNotNull() & (F.col("last.arrived_at") > F.col("first"))
+    last = keys.groupBy("data_year").agg(F.max(F.when(restates, F.col("last"))).alias("file"))
+    year_end = F.unix_date(F.make_date(F.col("data_year").cast("int") + 1, F.lit(1), F.lit(1)))
+    return last.select(
+        "data_year",
+        "file.source_file",
+        "file.arrived_at",
+        (F.unix_micros("file.arrived_at") / F.lit(86_400_000_000) - year_end).alias("delay_days"),
+    )
+
+
+LATE_FILE_LATENCY_SQL = """
+WITH files AS (
+  SELECT source_file, regexp_extract(source_file, 'partd_([0-9]{4})', 1) AS data_year, max(received_at) AS arrived_at
+  FROM partd_prescriber_drug GROUP BY source_file),
+held AS (
+  SELECT DISTINCT npi, drug_name, data_year, source_file, arrived_at
+  FROM partd_prescriber_drug JOIN files USING (source_file) WHERE npi IS NOT NULL AND drug_name IS NOT NULL),
+restating AS (
+  SELECT DISTINCT a.data_year, a.source_file, a.arrived_at
+  FROM held AS a JOIN held AS b USING (npi, drug_name, data_year) WHERE b.arrived_at < a.arrived_at),
+last AS (
+  SELECT * FROM restating
+  QUALIFY row_number() OVER (PARTITION BY data_year ORDER BY arrived_at DESC, source_file DESC) = 1)
+SELECT y.data_year, last.source_file, last.arrived_at,
+       epoch_us(last.arrived_at) / 86400000000 - (make_date(CAST(y.data_year AS INTEGER) + 1, 1, 1) - DATE '1970-01-01')
+         AS delay_days
+FROM (SELECT DISTINCT data_year FROM files) AS y LEFT JOIN last USING (data_year)
+"""

@@ -10,14 +10,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxlens import workspace
+from rxlens.functions import udfs
 from rxlens.plans import (
     audits,
+    current,
     estimates,
     ingest,
     inputs,
     ordering,
+    places,
     prescribing,
     presets,
     publish,
@@ -353,11 +357,72 @@ def quarantine_unparsable_claims_job(spark: SparkSession, data_dir: str) -> Data
     return spark.read.parquet(f"{folder}/unparsable_values")
 
 
-def upsert_latest_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge landed and restated rows into a current-state table and return it."""
-    folder = workspace.run_folder(spark, "latest_claims")
-    publish.latest_versions(inputs.raw_claims(spark, data_dir)).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+def upsert_latest_claims_job(spark: SparkSession, data_dir: str, table: str | None = None, batch: str = "landed") -> DataFrame:
+    """Merge landed and restated rows into a current-state table (a new one unless ``table`` names it) and return it."""
+    table = table or workspace.run_folder(spark, "latest_claims")
+    current.merge_claims(inputs.raw_claims(spark, data_dir), table, batch)
+    return current.current_claims(spark, table)
+
+
+def withdraw_landed_file_job(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """Take a landed file (the last by name unless given) back out of the current-state table; return what changed."""
+    folder = workspace.run_folder(spark, "withdrawal")
+    raw = inputs.raw_claims(spark, data_dir)
+    source_file = source_file or raw.agg(F.max("source_file")).first()[0]
+    current.merge_claims(raw, f"{folder}/table", "landed")
+    changes = current.withdraw_file(spark, f"{folder}/table", source_file, f"{folder}/changes")
+    return changes.select(
+        "change", "npi", "drug_name", "data_year", "total_claim_count", "total_drug_cost", "source_file", "received_at"
+    )
+
+
+def prescriber_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of each prescriber's city, state and specialty."""
+    table = workspace.run_folder(spark, "prescriber_history")
+    current.extend_history(inputs.raw_claims(spark, data_dir), table, "landed")
+    return current.prescriber_history(spark, table)
+
+
+def publish_yearly_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports for every data year, each year published on its own; returns the city table."""
+    root = workspace.run_folder(spark, "yearly_reports")
+    cities = inputs.clean_cities(spark, data_dir)
+    latest, _ = publish.stage_table(spark, publish.latest_versions(inputs.raw_claims(spark, data_dir)), "latest_claims")
+    for (year,) in latest.select("data_year").distinct().collect():
+        publish.publish_year(cities, latest, year, root)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in presets.city_report(cities, presets.clean_claims(latest)).schema)
+    report = spark.read.schema(f"{columns}, data_year string").parquet(f"{root}/city_report")
+    return report.select("city", "state_name", "country_name", "population", "num_zips", "num_prescriber", "data_year")
+
+
+def late_file_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per data year, how long after its end the last restating file arrived."""
+    return audits.late_file_latency(inputs.raw_claims(spark, data_dir))
+
+
+def postal_code_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per postal code, its places and their prescribers."""
+    return places.postal_code_directory(inputs.raw_places(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def nearest_served_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place without a prescriber, the nearest one that has any."""
+    return places.nearest_served_place(inputs.raw_places(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def resolve_claim_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim city spelling with the place it most likely means."""
+    return places.resolve_claim_cities(inputs.raw_places(spark, data_dir), inputs.clean_claims(spark, data_dir))
+
+
+def token_count_function_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of three place columns, from query text that calls the function by name."""
+    udfs.register_functions(spark)
+    return spark.sql(
+        "SELECT place_id, token_count(city) AS city_tokens, token_count(county_name) AS county_tokens, "
+        "token_count(zips) AS zip_tokens FROM {places}",
+        places=inputs.raw_places(spark, data_dir),
+    )
 
 
 def yearly_drug_cost_change_job(spark: SparkSession, data_dir: str) -> DataFrame:

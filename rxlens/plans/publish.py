@@ -259,9 +259,11 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, table: str, keys:
     return spark.table(table)
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, per_file: bool = False) -> DataFrame:
     """The current version of each (npi, drug, data year) from landed and restated rows.
 
+    With ``per_file`` every landed file keeps its own latest version of each key.
+
     For each key the rows received at the key's latest time are kept; rows
     equal in every column collapse to one.  The result is the same whatever
     order the rows came in, and applying it again changes nothing, so it can
@@ -271,11 +273,24 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull())
     if "data_year" not in rows.columns:
         rows = rows.withColumn("data_year", C.data_year("source_file"))
-    newest = Window.partitionBy("npi", "drug_name", "data_year").orderBy(F.col("received_at").desc())
+    key = ["npi", "drug_name", "data_year", *(["source_file"] if per_file else [])]
+    newest = Window.partitionBy(*key).orderBy(F.col("received_at").desc())
     ranked = rows.where(F.col("received_at").isNotNull()).withColumn("__rank", F.rank().over(newest))
     return ranked.where("__rank = 1").select(*rows.columns).dropDuplicates()
 
 
+def publish_year(cities: DataFrame, latest: DataFrame, year: str | None, root: str) -> None:
+    """Replace one data year of both report tables below ``root``, also where it yields no rows.
+
+    ``latest`` holds current claim versions.  The mean that fills missing claim
+    counts is taken within the year.
+    """
+    claims = presets.clean_claims(latest.where(F.col("data_year").eqNullSafe(F.lit(year))))
+    slot = "data_year=" + ("__HIVE_DEFAULT_PARTITION__" if year is None else year)
+    presets.city_report(cities, claims).write.mode("overwrite").parquet(f"{root}/city_report/{slot}")
+    presets.prescriber_report(claims).write.mode("overwrite").parquet(f"{root}/prescriber_report/{slot}")
+
+
 def yearly_drug_cost_change(latest: DataFrame) -> DataFrame:
     """Per drug and data year: total cost, the year before's total and the change."""
     totals = latest.groupBy("drug_name", "data_year").agg(

@@ -7,8 +7,7 @@ resumes where it left off.  Results go to durable sinks:
 * the raw ingest writes Parquet through Spark's file sink, whose commit log
   makes each batch visible exactly once;
 * running totals are small and rewritten whole each batch;
-* the current-version table is bucketed by key hash, and each batch rewrites
-  only the buckets its rows touch.
+* the current-version table takes each batch as a part of its own.
 
 Queries run with an ``availableNow`` trigger by default, which processes what
 has landed in bounded batches and stops; a scheduler can rerun them, or a
@@ -25,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rxlens.functions import columns as C
-from rxlens.plans import presets, publish
+from rxlens.plans import current, presets
 from rxlens.sources.files import LANDED_CSV_OPTIONS, path_exists
 from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 
@@ -183,72 +182,11 @@ def city_report_stream(
     return _run(writer, trigger)
 
 
-def latest_claims_stream(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    buckets: int = 64,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Merge each batch into a current-version table keyed by (npi, drug, data year).
-
-    The table is partitioned by data year and a hash bucket of the key.  A
-    batch reads only the (year, bucket) partitions its rows fall in (landed
-    files carry one data year, restatements included), merges them with the batch through
-    :func:`rxlens.plans.publish.latest_versions` (order-independent and
-    idempotent, so a replayed batch changes nothing, and an older row arriving
-    late loses to the stored newer one), checkpoints the merged rows, and
-    replaces just those buckets.
-    """
+def latest_claims_stream(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add each batch to a current-state table, to be read with :func:`rxlens.plans.current.current_claims`.
 
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "bucket", F.pmod(F.xxhash64("npi", "drug_name", "data_year"), F.lit(buckets)).cast(T.IntegerType())
-        )
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = bucket_of(publish.latest_versions(batch))
-        # At most (data years x buckets) pairs, a small bounded list.
-        touched = [(r["data_year"], r["bucket"]) for r in incoming.select("data_year", "bucket").distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, table_path):
-            wanted = None
-            for year, bucket in touched:
-                term = F.col("data_year").eqNullSafe(F.lit(year)) & (F.col("bucket") == bucket)
-                wanted = term if wanted is None else wanted | term
-            current = _read_state(spark, table_path).where(wanted)
-            rows = current.drop("bucket").unionByName(incoming.drop("bucket"))
-        else:
-            rows = incoming.drop("bucket")
-        merged = bucket_of(publish.latest_versions(rows)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("data_year", "bucket")
-            .parquet(table_path)
-        )
-
-    keyed = stream.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).withColumn(
-        "data_year", C.data_year("source_file")
-    )
-    writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
-    return _run(writer, trigger)
-
-
-_STATE_SCHEMA = T.StructType(
-    RAW_CLAIMS_SCHEMA.fields
-    + [T.StructField("data_year", T.StringType()), T.StructField("bucket", T.IntegerType())]
-)
-
-
-def _read_state(spark: SparkSession, table_path: str) -> DataFrame:
-    # An explicit schema keeps the data year text (partition values would
-    # otherwise be inferred as integers).
-    return spark.read.schema(_STATE_SCHEMA).parquet(table_path)
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-version table without its bucket column."""
-    return _read_state(spark, table_path).drop("bucket")
+    A batch writes its own rows only and replaces them when it is replayed, so a
+    stop at any point loses nothing.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+    return _run(writer.foreachBatch(lambda batch, number: current.merge_claims(batch, table, number)), trigger)

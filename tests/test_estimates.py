@@ -8,7 +8,7 @@ from conftest import assert_same_rows, norm_rows
 from pyspark.sql import functions as F
 
 from rxlens.functions.columns import token_count
-from rxlens.functions.udfs import token_count_udf
+from rxlens.functions.udfs import register_functions
 from rxlens.plans import estimates, inputs, jobs, prescribing
 
 
@@ -109,9 +109,10 @@ def test_specialty_fill_uses_the_better_predictor(spark, sf_dir):
     assert sources <= {"prescriber", "model" if fitted.beats_majority else "majority"}
 
 
-def test_token_count_udf_equals_builtin(spark):
+def test_named_token_count_equals_builtin(spark):
     df = spark.createDataFrame([("a b",), ("",), ("a  b ",), (None,), ("x",)], "z string")
-    rows = df.select(token_count("z").alias("a"), token_count_udf("z").alias("b")).collect()
+    register_functions(spark)
+    rows = df.select(token_count("z").alias("a"), F.expr("token_count(z)").alias("b")).collect()
     assert [r.a for r in rows] == [r.b for r in rows] == [2, 1, 4, None, 1]
 
 
