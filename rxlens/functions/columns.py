@@ -83,13 +83,8 @@ def full_name(first: Column | str, last: Column | str, sep: str = " ") -> Column
     return F.concat_ws(sep, _col(first), _col(last))
 
 
-def split_tokens(c: Column | str, sep: str = " ") -> Column:
-    """Split at every single separator; empty pieces are kept."""
-    return F.split(_col(c), sep)
-
-
 def token_count(c: Column | str, sep: str = " ") -> Column:
-    """Number of pieces of :func:`split_tokens`; null for null input.
+    """Number of pieces between single separators, empty ones counted; null for null input.
 
     ``''`` gives 1 and ``'a  b '`` gives 4.  Counting separators keeps this a
     string scan without building the array.

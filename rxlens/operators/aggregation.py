@@ -1,4 +1,4 @@
-"""Grouped aggregates, joins and global ordering as named, reusable operators."""
+"""Joins, side tables and global ordering as named, reusable operators."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rxlens.workspace import work_root
+from rxlens.workspace import run_folder
 
 
 def join_inner(left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -25,44 +24,20 @@ def join_inner(left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str,
     return left.join(right, cond, "inner")
 
 
-def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Exact distinct count of ``col`` per group (nulls not counted)."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).cast(T.LongType()).alias(alias or f"distinct_{col}"))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Sum of ``col`` per group; nulls ignored, null when all are null."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(alias or f"sum_{col}"))
-
-
-def global_mean(df: DataFrame, col: str) -> DataFrame:
-    """One row, one column: the mean of ``col`` ignoring nulls."""
-    return df.agg(F.avg(col).alias(f"mean_{col}"))
-
-
 def sort_rows(df: DataFrame, cols: Sequence[str], descending: bool = False) -> DataFrame:
     """Global sort, nulls first ascending (last descending), by range partitioning."""
     order = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in cols]
     return df.orderBy(*order)
 
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise a side table and mark it for broadcast only if its size is proven small.
+def stage_side_table(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the shared work folder and read back, for joins to larger tables.
 
-    The table is checkpointed to the session's checkpoint folder (reliable
-    storage, so the computation is not repeated and survives executor loss)
-    and counted; at most ``max_rows`` rows it is hinted for a broadcast join,
-    otherwise it is returned as is and Spark falls back to a shuffle join.
-    Used for derived tables whose size is bounded by groups, not rows (ranked
-    distinct values, per-file or per-partition summaries), so the decision
-    does not rely on adaptive execution being enabled.
+    Spark knows the size of the files, so it broadcasts a small side by its own
+    threshold (``spark.sql.autoBroadcastJoinThreshold``) and shuffles a larger
+    one, with adaptive execution or without.
     """
-    work_root(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    # A checkpoint keeps its source's column identities; fresh aliases let it
-    # be joined back to that source without a self-join ambiguity.
-    staged = staged.select(*[F.col(c).alias(c) for c in staged.columns])
-    return F.broadcast(staged) if staged.count() <= max_rows else staged
+    spark = df.sparkSession
+    path = run_folder(spark, "side_table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,74 +1,8 @@
-"""Row and column cleaning operators.
-
-Each operator is a plain function from DataFrame to DataFrame, so they chain
-with ``df.transform``.  None of them starts a job.
-"""
+"""Row cleaning."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Keep, order and rename columns: ``{new_name: old_name_or_expression}``."""
-    return df.select(
-        *[(F.col(src) if isinstance(src, str) else src).alias(new) for new, src in mapping.items()]
-    )
-
-
-def constant_column(df: DataFrame, name: str, value) -> DataFrame:
-    """Add a column holding the same literal on every row."""
-    return df.withColumn(name, F.lit(value))
-
-
-def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
-    """Remove columns by name; names that are absent are ignored."""
-    return df.drop(*cols)
-
-
-def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Keep rows whose value lies in ``[lo, hi]``; nulls drop out."""
-    return df.where(F.col(col).between(lo, hi))
-
-
-def drop_missing(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop rows with a null in any of ``cols``."""
-    return df.dropna(how="any", subset=list(cols))
-
-
-def truncated_mean(df: DataFrame, col: str) -> Column:
-    """The column's mean over ``df`` truncated toward zero, as a scalar subquery.
-
-    Spark evaluates the subquery once and feeds the value to the outer plan, so
-    the mean never travels through the Python driver.
-    """
-    data_type = df.schema[col].dataType
-    mean = F.avg(F.when(~F.isnan(col), F.col(col))) if isinstance(data_type, (T.DoubleType, T.FloatType)) else F.avg(col)
-    if isinstance(data_type, T.IntegralType):
-        # Truncation toward zero, as an integer cast of a double does.
-        mean = F.when(mean >= 0, F.floor(mean)).otherwise(F.ceil(mean))
-    return df.select(mean.cast(data_type)).scalar()
-
-
-def impute_mean(df: DataFrame, col: str) -> DataFrame:
-    """Fill missing values of ``col`` with its mean over ``df``.
-
-    Integer columns take the mean truncated toward zero; floating columns
-    treat NaN as missing in the mean and the fill.  An all-missing column stays
-    missing.
-    """
-    data_type = df.schema[col].dataType
-    fill = truncated_mean(df, col)
-    c = F.col(col)
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        filled = F.when(c.isNull() | F.isnan(c), fill).otherwise(c)
-    else:
-        filled = F.coalesce(c, fill)
-    return df.withColumn(col, filled.cast(data_type))
+from pyspark.sql import DataFrame
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:

@@ -5,11 +5,9 @@ group instead of on the rows: the (group, value) pairs are aggregated with a
 map-side combine, ranked in a small window, and joined back to the rows.  The
 large side is then never shuffled into one task per group, so a group holding
 a third of all rows costs no more than any other.  The join back is left to
-Spark's join selection; with adaptive execution the small ranked side is
-broadcast when its measured size allows, and a sort-merge join with skew
-splitting is used otherwise.  The ranked table is bounded by the number of
-distinct (group, value) pairs; it is materialised and broadcast only when its
-counted size is small (:func:`rxlens.operators.aggregation.broadcast_if_small`).
+Spark's join selection: the ranked side, bounded by the number of distinct
+(group, value) pairs, is stored first, so that Spark broadcasts it only if its
+known size allows (:func:`rxlens.operators.aggregation.stage_side_table`).
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxlens.operators.aggregation import broadcast_if_small
+from rxlens.operators.aggregation import stage_side_table
 from rxlens.workspace import work_root
 
 
@@ -78,7 +76,7 @@ def rank_by_value(
     ranked = ranked.withColumn(rank_col, F.col(rank_col).cast(T.IntegerType())).drop("__n")
     if k is not None:
         ranked = ranked.where(F.col(rank_col) <= k)
-    return join_null_safe(df, broadcast_if_small(ranked), group_cols + [value_col])
+    return join_null_safe(df, stage_side_table(ranked), group_cols + [value_col])
 
 
 def top_k_per_group(
@@ -94,24 +92,6 @@ def top_k_per_group(
     return rank_by_value(df, group_cols, value_col, method=method, descending=descending, k=k, rank_col=rank_col)
 
 
-def window_dense_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], rank_col: str = "rn") -> DataFrame:
-    """Dense rank through a window; for bounded groups (the per-group table is small)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(rank_col, F.dense_rank().over(w))
-
-
-def window_rank(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], rank_col: str = "rn") -> DataFrame:
-    """Rank with gaps through a window; for bounded groups."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(rank_col, F.rank().over(w))
-
-
-def window_row_number(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], rank_col: str = "rn") -> DataFrame:
-    """Row number through a window; order by tie-break columns for a fixed result."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
-
-
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -151,7 +131,7 @@ def number_rows(
     earlier = Window.partitionBy(*group_cols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("__offset", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0))).drop("__cnt")
     # At most (partitions + groups) rows: each partition holds one contiguous key range.
-    joined = join_null_safe(ordered, broadcast_if_small(stats), ["__pid"] + group_cols)
+    joined = join_null_safe(ordered, stage_side_table(stats), ["__pid"] + group_cols)
     return joined.withColumn(
         rank_col, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast(T.IntegerType())
     ).drop("__pid", "__mid", "__first", "__offset")

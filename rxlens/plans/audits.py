@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
-from rxlens.operators.aggregation import broadcast_if_small
+from rxlens.operators.aggregation import stage_side_table
 from rxlens.plans.presets import (
     BARE_FRACTION_SQL,
     CLEAN_TABLES_SQL,
@@ -35,7 +35,7 @@ PARSED_FIELDS = {
 
 
 def _with_file_latest(raw: DataFrame) -> DataFrame:
-    latest = broadcast_if_small(raw.groupBy("source_file").agg(F.max("received_at").alias("__file_latest")))
+    latest = stage_side_table(raw.groupBy("source_file").agg(F.max("received_at").alias("__file_latest")))
     return raw.join(latest, raw["source_file"].eqNullSafe(latest["source_file"]), "inner").drop(
         latest["source_file"]
     )

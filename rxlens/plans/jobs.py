@@ -309,15 +309,14 @@ def approx_top_drugs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_claims_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed claims file of the folder as text, with the row count observed."""
-    df, _ = ingest.ingest_folder(spark, table_path(data_dir, inputs.CLAIMS), RAW_CLAIMS_SCHEMA)
-    return df
+    """Every landed claims file of the folder as text, stored with its row count."""
+    target = workspace.run_folder(spark, "ingested_claims")
+    return ingest.store_ingest(spark, table_path(data_dir, inputs.CLAIMS), target, RAW_CLAIMS_SCHEMA)
 
 
 def ingest_places_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every places file of the dimension folder with its embedded schema."""
-    df, _ = ingest.ingest_folder(spark, table_path(data_dir, inputs.PLACES))
-    return df
+    """Every places file of the dimension folder with its embedded schema, stored with its row count."""
+    return ingest.store_ingest(spark, table_path(data_dir, inputs.PLACES), workspace.run_folder(spark, "ingested_places"))
 
 
 def export_city_report_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 ``publish_reports`` loads both landing folders, cleans, validates, builds the
 two reports and publishes each to a file snapshot, a partitioned catalog table
-and (optionally) a database.  Each report is computed once: it is written to
-its snapshot first, and the other sinks read the written snapshot back, which
-also cuts the lineage so a lost executor never recomputes a report.  The clean
+and (optionally) a database.  Each report is computed once: it is stored in the
+shared work folder first, and all sinks read it from there, so a lost executor
+never recomputes a report.  The clean
 claims are staged once as Parquet in the shared work folder for the validation
 and both reports; the landed text is scanned and parsed once, and the fill
 mean is read from the staged Parquet.
@@ -123,19 +123,14 @@ def publish_reports(
         if flagged:
             log.warning("validation recorded %d column findings in %s", flagged, findings_path)
 
-    # Independent Spark jobs, submitted together so they share the cluster.
-    _, city_path, presc_path = run_concurrently(
-        record_findings,
-        lambda: file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1),
-        lambda: file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2),
+    # Each report is stored once by as many tasks as it needs; only its snapshot goes through one or two.
+    stages = run_concurrently(
+        record_findings, lambda: stage_table(spark, city, "city_report"), lambda: stage_table(spark, presc, "prescriber_report")
     )
-    workspace.remove_run_folder(spark, staging)
-    if dedupe:
-        workspace.remove_run_folder(spark, dedupe_staging)
-
-    city_written = spark.read.orc(city_path)
-    presc_written = spark.read.parquet(presc_path)
+    (city_written, city_staging), (presc_written, presc_staging) = stages[1:]
     sinks = [
+        lambda: file_sinks.sink_orc(city_written, _report_root(targets, "city"), run_ts, max_files=1),
+        lambda: file_sinks.sink_parquet(presc_written, _report_root(targets, "prescriber"), run_ts, max_files=2),
         lambda: tables.table_append(spark, city_written, targets.city_table, ["state_name"], targets.catalog_location),
         lambda: tables.table_append(
             spark, presc_written, targets.prescriber_table, ["presc_state"], targets.catalog_location
@@ -151,6 +146,8 @@ def publish_reports(
             ),
         ]
     run_concurrently(*sinks)
+    for folder in (staging, city_staging, presc_staging, *([dedupe_staging] if dedupe else [])):
+        workspace.remove_run_folder(spark, folder)
     counts = [
         ("city_report", int(city_obs.get["rows"])),
         ("prescriber_report", int(presc_obs.get["rows"])),

@@ -8,6 +8,7 @@ and the rows themselves are always read by Spark tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,7 +155,30 @@ def _conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
     )
 
 
-def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+def _same_columns(spark: SparkSession, folder: str, schema: T.StructType | None, multi_line: bool) -> Iterator[DataFrame]:
+    """The folder's files, those with the same columns together."""
+    for fmt, files in sorted(list_data_files(spark, folder).items()):
+        if fmt == "json":
+            yield (spark.read if schema is None else spark.read.schema(schema)).json(files)
+            continue
+
+        def columns(path: str, fmt: str = fmt) -> object:
+            return _csv_header(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path).schema.simpleString()
+
+        groups: dict[object, list[str]] = {}
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            for path, own in zip(files, pool.map(columns, files), strict=True):
+                groups.setdefault(own, []).append(path)
+        for own, paths in groups.items():
+            if fmt == "csv":
+                # All columns are parsed, so that a row with too few or too many values is always noticed.
+                reader = spark.read.options(**LANDED_CSV_OPTIONS, mode="FAILFAST", columnPruning="false", multiLine=multi_line)
+                yield reader.schema(T.StructType([T.StructField(h, T.StringType()) for h in own])).csv(paths)
+            else:
+                yield spark.read.format(fmt).load(paths)
+
+
+def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read every data file of a landing folder and union the files by column name.
 
     With ``schema`` every file is conformed to it by name: extra columns are
@@ -162,52 +186,35 @@ def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None =
     cast.  CSV files are grouped by their header line, so files whose columns
     come in another order are still read correctly.  Without ``schema``,
     self-describing formats keep their embedded schema.
+
+    A CSV row with too few or too many values is an error.  Quoted values that
+    hold line breaks need ``multi_line``, which reads each CSV file in one task.
     """
-    parts: list[DataFrame] = []
-    for fmt, files in sorted(list_data_files(spark, folder).items()):
-        if fmt == "csv":
-            with ThreadPoolExecutor(max_workers=16) as pool:
-                headers = list(pool.map(lambda p: _csv_header(spark, p), files))
-            groups: dict[tuple[str, ...], list[str]] = {}
-            for path, header in zip(files, headers):
-                groups.setdefault(header, []).append(path)
-            for header, paths in groups.items():
-                text_schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-                df = (
-                    spark.read.options(**LANDED_CSV_OPTIONS)
-                    .option("enforceSchema", True)
-                    .schema(text_schema)
-                    .csv(paths)
-                )
-                parts.append(df if schema is None else _conform(df, schema, folder))
-        else:
-            reader = spark.read.format(fmt)
-            if fmt == "json" and schema is not None:
-                reader = reader.schema(schema)
-            if fmt == "json":
-                groups_of_files = [files]
-            else:
-                # Files of one schema are read together, so that a column one file lacks is noticed.
-                with ThreadPoolExecutor(max_workers=16) as pool:
-                    schemas = list(pool.map(lambda p, fmt=fmt: spark.read.format(fmt).load(p).schema.simpleString(), files))
-                by_schema: dict[str, list[str]] = {}
-                for path, own in zip(files, schemas, strict=True):
-                    by_schema.setdefault(own, []).append(path)
-                groups_of_files = list(by_schema.values())
-            for paths in groups_of_files:
-                df = reader.load(paths)
-                parts.append(df if schema is None else _conform(df, schema, folder))
+    parts = [
+        df if schema is None else _conform(df, schema, folder) for df in _same_columns(spark, folder, schema, multi_line)
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=schema is None)
     return out
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of a named table inside a data folder (``<dir>/<name>.parquet``)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def scan_layouts(spark: SparkSession, folder: str, layouts: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """Read a folder whose files have different layouts: each layout's files as one table.
 
+    A file belongs to the first layout whose columns it has; one that fits none is an error.
+    """
+    found: dict[str, DataFrame] = {}
+    for df in _same_columns(spark, folder, None, False):
+        have = {c.lower() for c in df.columns}
+        name = next((n for n, schema in layouts.items() if have >= {c.lower() for c in schema.names}), None)
+        if name is None:
+            raise ValueError(f"{folder}: files with columns {', '.join(df.columns[:5])}, ... have none of the known layouts")
+        part = _conform(df, layouts[name], folder)
+        found[name] = found[name].unionByName(part) if name in found else part
+    return found
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one named Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+
+def table_path(data_dir: str, name: str) -> str:
+    """Location of a named table inside a data folder (``<dir>/<name>.parquet``)."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
\ No newline at end of file

@@ -46,7 +46,8 @@ def read_claims_stream(spark: SparkSession, folder: str, fmt: str = "csv", max_f
 def _run(writer, trigger: dict | None) -> StreamingQuery:
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
-    query.awaitTermination()
+    if "processingTime" not in (trigger or {}):  # such a query runs until the caller stops it
+        query.awaitTermination()
     return query
 
 

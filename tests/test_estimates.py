@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from conftest import assert_same_rows, norm_rows
 from pyspark.sql import functions as F
 
 from rxlens.functions.columns import token_count
+from rxlens.operators.aggregation import stage_side_table
+from rxlens.operators.quality import schema_profile
 from rxlens.functions.udfs import register_functions
 from rxlens.plans import estimates, inputs, jobs, prescribing
 
@@ -149,3 +153,24 @@ def test_sample_does_not_depend_on_partitioning(spark, sf_dir):
     a = estimates.sample_by_group(claims, 0.01, seed=42)
     b = estimates.sample_by_group(claims.repartition(13), 0.01, seed=42)
     assert norm_rows(map(tuple, a.collect())) == norm_rows(map(tuple, b.collect()))
+
+
+@pytest.mark.parametrize("threshold,join", [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_side_tables_join_by_their_size(spark, threshold, join):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, threshold)
+    try:
+        rows = spark.range(1000).withColumn("g", F.col("id") % 7)
+        side = stage_side_table(rows.groupBy("g").count())
+        joined = rows.join(side, "g")
+        assert join in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 1000
+    finally:
+        spark.conf.set(key, previous)
+
+
+def test_schema_profile_of_a_wide_table(spark):
+    df = spark.range(3).select(*[F.when(F.col("id") >= n % 4, n).alias(f"c{n}") for n in range(130)])
+    found = {r.column_name: r.missing_count for r in schema_profile(df, "wide").collect()}
+    assert found == {f"c{n}": n % 4 for n in range(130)}

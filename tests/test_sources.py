@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxlens.plans.ingest import ingest_mixed_claims, store_ingest
 from rxlens.sources.files import LANDED_CSV_OPTIONS, scan_csv, scan_csv_inferred, scan_folder, scan_parquet
+from rxlens.sources.schemas import CLEAN_CLAIMS_SCHEMA, RAW_CLAIMS_SCHEMA
 
 
 def _one_csv(spark, df, options=None) -> str:
@@ -77,3 +79,37 @@ def test_column_missing_from_one_parquet_file_is_an_error(spark):
     with pytest.raises(ValueError, match="required columns missing"):
         scan_folder(spark, folder, schema)
     assert {tuple(r) for r in scan_folder(spark, folder).select("id", "t").collect()} == {(1, "a"), (2, None)}
+
+
+def test_quoted_line_break_never_splits_a_row_silently(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(folder + "/one.csv", "w") as f:
+        f.write('a,b\n1,"two\nlines"\n3,x\n')
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        scan_folder(spark, folder, schema).select("b").collect()
+    rows = scan_folder(spark, folder, schema, multi_line=True).collect()
+    assert {tuple(r) for r in rows} == {("1", "two\nlines"), ("3", "x")}
+
+
+def test_ingest_stores_rows_and_their_count(spark, small_dir):
+    target = tempfile.mkdtemp(prefix="ingest-") + "/claims"
+    rows = store_ingest(spark, f"{small_dir}/partd_prescriber_drug.parquet", target)
+    assert spark.read.parquet(target + "/row_count").first()["row_count"] == rows.count() > 0
+
+
+def test_raw_and_staged_claims_of_one_folder(spark):
+    # Made-up claims: one landed as text, one staged with types.
+    folder, target = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ingest-") + "/claims"
+    raw = {"npi": "1", "drug_name": "A", "total_claim_count": "7"}
+    spark.createDataFrame([tuple(raw.get(c) for c in RAW_CLAIMS_SCHEMA.names)], RAW_CLAIMS_SCHEMA).write.parquet(folder + "/raw")
+    staged = {"presc_id": "2", "drug_name": "B", "tx_count": None}
+    row = tuple(staged.get(c) for c in CLEAN_CLAIMS_SCHEMA.names)
+    typed = spark.createDataFrame([row], CLEAN_CLAIMS_SCHEMA).withColumn("presc_id", F.col("presc_id").cast("long"))
+    typed.withColumn("first_name", F.lit("x")).write.parquet(folder + "/2014/staged")
+    rows = ingest_mixed_claims(spark, folder, target).select("presc_id", "tx_count", "origin").collect()
+    assert {tuple(r) for r in rows} == {("1", 7, "raw"), ("2", 7, "staged")}
+    assert {tuple(r) for r in spark.read.parquet(target + "/row_count").collect()} == {("raw", 1), ("staged", 1)}
+    spark.createDataFrame([(1,)], "other int").write.parquet(folder + "/unknown")
+    with pytest.raises(ValueError, match="none of the known layouts"):
+        ingest_mixed_claims(spark, folder, target)
