@@ -17,6 +17,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -155,6 +156,48 @@ def publish_reports(
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def compare_rows(report: DataFrame, held: DataFrame) -> DataFrame:
+    """One row: rows of the report and of a sink, and how many of each the other side lacks.
+
+    Rows are compared by the report's columns as text, null and '' alike, and
+    counted by their number of copies.
+    """
+
+    def side(df: DataFrame, expected: int, found: int) -> DataFrame:
+        values = F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in report.columns])
+        return df.select(values.alias("row"), F.lit(expected).alias("expected"), F.lit(found).alias("found"))
+
+    copies = side(report, 1, 0).unionByName(side(held, 0, 1)).groupBy("row").agg(
+        F.sum("expected").alias("expected"), F.sum("found").alias("found")
+    )
+    lacking = F.col("expected") - F.col("found")
+    counts = {"expected_rows": F.col("expected"), "found_rows": F.col("found"),
+              "missing_rows": F.greatest(lacking, F.lit(0)), "surplus_rows": F.greatest(-lacking, F.lit(0))}
+    return copies.agg(*[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in counts.items()])
+
+
+def audit_published_reports(
+    spark: SparkSession, cities: DataFrame, claims: DataFrame, targets: PublishTargets, run_ts: dt.datetime
+) -> DataFrame:
+    """Per report and sink, how the rows held there differ from the report itself; changes no sink."""
+    city, presc = presets.city_report(cities, claims), presets.prescriber_report(claims)
+    found = []
+    for name, root, fmt, report, table, db_table in (
+        ("city_report", "city", "orc", city, targets.city_table, targets.city_db_table),
+        ("prescriber_report", "prescriber", "parquet", presc, targets.prescriber_table, targets.prescriber_db_table),
+    ):
+        report, _ = stage_table(spark, report, name)
+        held = {
+            "files": spark.read.format(fmt).load(file_sinks.snapshot_folder(_report_root(targets, root), run_ts)),
+            "catalog": spark.table(table),
+        }
+        if targets.jdbc_url:
+            held["database"] = jdbc.jdbc_read(spark, targets.jdbc_url, db_table, targets.jdbc_properties)
+        for sink, rows in held.items():
+            found.append(compare_rows(report, rows).select(F.lit(name).alias("report"), F.lit(sink).alias("sink"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def append_report_tables(
     spark: SparkSession,
     city_report: DataFrame,

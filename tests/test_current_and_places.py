@@ -129,3 +129,10 @@ def test_misspelt_cities_resolve_like_brute_force(spark):
         edits, _, place = min(options)
         want.append(("CO", s, 2, *((place, edits) if edits <= 2 else (None, None))))
     assert norm_rows(map(tuple, found.collect())) == norm_rows(want)
+
+
+def test_compared_rows_count_copies(spark):
+    report = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "t string, n int")
+    held = spark.createDataFrame([(1, "a"), (2, ""), (3, "b"), (3, "b")], "n int, t string")
+    assert tuple(publish.compare_rows(report, held).first()) == (3, 4, 1, 2)
+    assert tuple(publish.compare_rows(report.limit(0), held.limit(0)).first()) == (0, 0, 0, 0)
