@@ -33,7 +33,7 @@ def test_prescriber_report_never_shuffles_claim_rows(spark, sf_dir):
     # rows go straight from the scan into the join, with no exchange.
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
     assert "Exchange hashpartitioning" not in plan
-    assert "Scan ExistingRDD" in plan
+    assert "Window" not in plan  # ranked and stored before, and only read here
 
 
 def test_city_report_prunes_columns(spark, sf_dir):
