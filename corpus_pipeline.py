@@ -24,7 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that at least ten of them share."""
+    """Documents without the lines that at least ten of them share, which stay in the first that holds them."""
     return lines.without_common_lines(docs)
 
 

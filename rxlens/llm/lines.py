@@ -60,18 +60,21 @@ def _line_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def drop_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = True, keep_document: bool = False) -> DataFrame:
     """(doc_id, text_key, n_dropped, words) of every document that loses a line.
 
     Bit ``at % 64`` of ``words[at / 64]`` is set where line ``at`` is dropped:
     a line whose key ``min_documents`` documents hold, or with ``keep_first``
-    every such line but the key's first one.
+    every such line but the key's first one.  With ``keep_document`` the key's
+    first document keeps all its lines of that key.
     """
     lines = written(_lines(docs), "line_hashes")
     common = _line_groups(lines).where(F.col("documents") >= min_documents)
     flagged = lines.join(common, ["h1", "h2"], "left")
     dropped = F.col("documents").isNotNull()
-    if keep_first:
+    if keep_document:
+        dropped = dropped & ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
+    elif keep_first:
         dropped = dropped & ~F.struct("doc_id", "text_key", "at").eqNullSafe(F.col("first"))
     bit = F.when(dropped, F.expr(f"shiftleft(1L, at % {WORD})")).otherwise(F.lit(0).cast("long"))
     words = flagged.groupBy("doc_id", "text_key", F.floor(F.col("at") / WORD).cast("int").alias("word")).agg(
@@ -87,9 +90,9 @@ def drop_bitmaps(docs: DataFrame, min_documents: int = 2, keep_first: bool = Tru
     )
 
 
-def drop_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True) -> DataFrame:
+def drop_lines(docs: DataFrame, min_documents: int = 2, keep_first: bool = True, keep_document: bool = False) -> DataFrame:
     """(document, n_lines, n_dropped, text): each document's text without its dropped lines."""
-    bitmaps = drop_bitmaps(docs, min_documents, keep_first).select(
+    bitmaps = drop_bitmaps(docs, min_documents, keep_first, keep_document).select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_dropped", "words"
     )
     rows = docs.select(F.struct("*").alias("document"), text_key().alias("text_key"))
@@ -119,7 +122,11 @@ def drop_common_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
-    """The documents with shared lines removed; ``n_chars``, where present, follows the new text."""
-    out = drop_lines(docs, min_documents, keep_first=False)
+    """The documents with shared lines removed from all but the first document that holds them.
+
+    So a text with many copies stays whole in the first of them.  ``n_chars``,
+    where present, follows the new text.
+    """
+    out = drop_lines(docs, min_documents, keep_document=True)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return out.select(*[new[c].alias(c) if c in new else F.col("document")[c].alias(c) for c in docs.columns])

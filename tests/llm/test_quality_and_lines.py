@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
-from rxlens.llm import lines, quality
+from rxlens.llm import lines, near_duplicates, quality
 
 SCHEMA = "doc_id long, text string, n_words string, document string"
 SP = " \t\n\x0b\f\r"
@@ -93,3 +93,12 @@ def test_line_dedup_defined_for_odd_rows(spark):
     assert got == [(0, "", ""), (0, "a\nd", "d"), (1, "a\nb", "b"), (1, "a\nb", "b"), (1, "a\nc", "c")]
     assert lines.drop_lines(frame(spark, [])).count() == 0
     assert lines.without_common_lines(frame(spark, rows), 3).columns == ["doc_id", "text", "n_words", "document"]
+
+
+def test_a_text_with_many_copies_stays_once_and_whole(spark):
+    text = "\n".join(["a chorus that comes back", *(f"verse {i} has words of its own" for i in range(8)), "a chorus that comes back"])
+    rows = [(i, text) for i in range(12)] + [(50 + i, f"Header\nown text number {i} with {i * 7} words") for i in range(12)]
+    kept = near_duplicates.one_of_each(lines.without_common_lines(frame(spark, rows)))
+    found = [r.text for r in kept.collect()]
+    assert found.count(text) == 1 and sum("verse" in t for t in found) == 1
+    assert sum("Header" in t for t in found) == 1 and sum("own text" in t for t in found) == 12
