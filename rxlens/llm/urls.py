@@ -5,7 +5,9 @@ Hosts whose pages are mostly allowed by rules are trusted seeds, hosts whose
 pages are mostly blocked are blocked seeds.  Trust flows along links from
 trusted seeds (personalised PageRank): whom good hosts link to is good.  Distrust
 flows against the links from blocked seeds: who links to bad hosts is bad.  A
-host on which distrust outweighs trust and exceeds the threshold is blocked.
+host's distrust is the average of those it links to, damped, so it depends on
+where its own links lead and not on how many others link there too.  A host on
+which distrust outweighs trust and exceeds the threshold is blocked.
 
 Links are the absolute links in the pages' html, and those between a host and
 its parent domain.  They are counted per pair of hosts before anything is
@@ -17,7 +19,7 @@ fits, and is allowed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +64,14 @@ def _links(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return across.groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
-def _spread(scores: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
-    """Personalised PageRank of (host, seed) over (src, dst, n) links; returns (host, score)."""
+def _shares(links: DataFrame) -> DataFrame:
+    """(src, dst, share): each link's share of its source's links."""
     total = links.groupBy("src").agg(F.sum("n").alias("all"))
-    shares = written(links.join(total, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")), "host_links")
+    return written(links.join(total, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")), "host_links")
+
+
+def _spread(scores: DataFrame, shares: DataFrame, rounds: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """(host, score) of (host, seed) after passing scores from src to dst; ``combine`` joins seed and what came in."""
     scores = scores.select("host", "seed", F.col("seed").alias("score"))
     for number in range(1, rounds + 1):
         received = (
@@ -73,7 +79,7 @@ def _spread(scores: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
             .groupBy(F.col("dst").alias("host"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         )
-        score = F.col("seed") + DAMPING * F.coalesce("received", F.lit(0.0))
+        score = combine(F.col("seed"), DAMPING * F.coalesce("received", F.lit(0.0)))
         scores = scores.join(received, "host", "left").select("host", "seed", score.alias("score"))
         if number % STORE_EVERY == 0:
             scores = written(scores, "host_scores")
@@ -81,10 +87,15 @@ def _spread(scores: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
 
 
 def host_scores(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) from (host, trusted, blocked) seed weights; a seed's own weight is 1."""
-    backwards = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    trust = _spread(seeds.select("host", F.col("trusted").alias("seed")), links, rounds).withColumnRenamed("score", "trust")
-    distrust = _spread(seeds.select("host", F.col("blocked").alias("seed")), backwards, rounds).withColumnRenamed("score", "distrust")
+    """(host, trust, distrust) from (host, trusted, blocked) seed weights; a seed's own weight is 1.
+
+    Distrust is at most 1: it is the damped chance that following links from a host ends at a blocked seed.
+    """
+    shares = _shares(links)
+    backwards = shares.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    trusted, blocked = (seeds.select("host", F.col(c).alias("seed")) for c in ("trusted", "blocked"))
+    trust = _spread(trusted, shares, rounds, lambda seed, received: seed + received).withColumnRenamed("score", "trust")
+    distrust = _spread(blocked, backwards, rounds, F.greatest).withColumnRenamed("score", "distrust")
     return trust.join(distrust, "host")
 
 

@@ -54,6 +54,14 @@ def test_trust_flows_along_links(spark):
     assert got["d"][1] > 0 and got["e"][1] > 0 and got["a"][1] == 0
 
 
+def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many_they_are(spark):
+    rows = [(i, f"http://farm{i}.com/", '<a href="http://spam.net/x">', "", "") for i in range(12)]
+    mixed = '<a href="http://spam.net/x">' + "".join(f'<a href="http://site{i}.com/">' for i in range(3))
+    rows += [(100, "http://spam.net/", "", "", ""), (101, "http://news.com/", mixed, "", "")]
+    verdicts = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert verdicts == {**dict.fromkeys(range(12), "block"), 100: "block", 101: "allow"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n\n"
     rows = [(1, "http://a/1", "same"), (5, "http://a/5", "same"), (3, None, "same"), (7, "http://b\n/7", tricky), (8, "u", None), (9, "u", ""), (6, "u", "x" * 100000)]
