@@ -38,7 +38,7 @@ CACHED_WORDS = 400_000
 CELLS = 150_000  # words (with padding) decoded at a time
 UNKNOWN = "und"
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]{1,40}")  # a longer run, as in scripts without spaces, is several words
 
 
 def words(text: str | None) -> list[str]:
@@ -52,7 +52,7 @@ def features(vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
     With its edges marked, a word's letter n-grams of up to four include its
     prefixes and suffixes.  The whole word is its entry in the lexicon.
     """
-    marked = [f"^{w[:40]}$" for w in vocabulary]
+    marked = [f"^{w}$" for w in vocabulary]
     sizes = np.array([len(m) for m in marked])
     codes = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(marked)), sizes)

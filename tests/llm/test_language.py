@@ -21,6 +21,11 @@ def test_marginals_match_enumeration():
         assert np.allclose(got[n, :length], want / want.sum(axis=1, keepdims=True))
 
 
+def test_long_runs_of_letters_are_read_to_their_end():
+    run = "".join(chr(0x4E00 + i) for i in range(100))
+    assert language.words(f"a {run} b") == ["a", run[:40], run[40:80], run[80:], "b"]
+
+
 def test_held_out_accuracy_and_switching(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     out = language.identify_documents(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
