@@ -36,12 +36,15 @@ CLASSES = {
     "base64": ("^[A-Za-z0-9+/_-]+$", 3.7),
 }
 
+# Letters that read as words: never six consonant sounds in a row, nor a lone small letter between capitals.
+WORDS = r"(?!.*(?i:(?>sch|ch|ck|ph|sh|th|[b-df-hj-np-tv-xz]){6}))(?!.*[A-Z][a-z][A-Z])"
+
 # Forms that are random or long but no secrets.
 ALLOWED = (
     r"^[0-9_+/-]+$",  # numbers, dates, ranges
-    r"^[A-Za-z_+/-]+$",  # words, paths, rules; keys of this length hold digits
+    rf"^{WORDS}[A-Za-z_+/-]+$",  # words, paths, rules
     r"^[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",  # UUIDs
-    r"^(?:[A-Za-z]+[0-9]{0,4}[-_/]+)*+(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})$",  # words with short numbers, joined
+    rf"^{WORDS}(?:[A-Za-z]+[0-9]{{0,4}}[-_/]+)*+(?:[A-Za-z]+[0-9]{{0,4}}|[0-9]{{1,8}})$",  # words with short numbers, joined
 )
 
 
