@@ -20,21 +20,20 @@ Rows that repeat a doc_id are packed like any others.
 from __future__ import annotations
 
 import heapq
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxlens.llm.common import table, written
+from rxlens.llm.tokens import Encoder, running_numbers, text_blocks
 
 CAPACITY = 2048
 END_ID = 1
-CACHED_WORDS = 1_000_000
 
 
 class Place(NamedTuple):
@@ -130,55 +129,6 @@ def plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[Place]:
     return places + _fill(gaps, [(rest, histogram[rest] - n, n) for rest, n in held.items() if n])
 
 
-_CODES: dict[str, bytes] = {}  # token ids of the words this process has met
-
-
-def _learn(new: list[str], tokenizer, ends: np.ndarray) -> None:
-    """Encode new words.
-
-    A word of letters only is one unit, so many go into one string and are told
-    apart by the tokens that end a unit.  A full stop or comma after letters is
-    a unit of its own, and A-Z are lower-cased by the vocabulary anyway, so most
-    new words are known ones in another dress.
-    """
-    stems, other = {}, []
-    for word in new:
-        stem = word[:-1] if word[-1:] in (".", ",") else word
-        stem = stem.lower() if stem.isascii() else stem
-        if stem.lower().isalpha():
-            stems[word] = stem
-        else:
-            other.append(word)
-    plain = list({stem for stem in stems.values() if stem not in _CODES})
-    for low in range(0, len(plain), 5000):
-        part = plain[low : low + 5000]
-        ids = np.array(tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
-        stops = ((np.flatnonzero(ends[ids]) + 1) * 4).tolist()
-        if len(stops) != len(part):
-            raise ValueError("the vocabulary doesn't end words as expected")
-        data = ids.tobytes()
-        _CODES.update(zip(part, (data[a:b] for a, b in zip([0, *stops], stops, strict=False)), strict=True))
-    other += [mark for mark in (".", ",") if mark not in _CODES]
-    for word, code in zip(other, tokenizer.encode_batch(other, add_special_tokens=False), strict=True):
-        _CODES[word] = array("I", code.ids).tobytes()
-    for word, stem in stems.items():
-        _CODES[word] = _CODES[stem] + _CODES[word[-1]] if word[-1] in (".", ",") else _CODES[stem]
-
-
-def _token_bytes(texts: list[str | None], tokenizer, ends: np.ndarray) -> Iterator[bytes]:
-    """Each text's ids as little-endian 32-bit integers.
-
-    White space always ends a token of this kind of vocabulary, so words are
-    encoded once and looked up afterwards.
-    """
-    parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    if len(_CODES) > CACHED_WORDS:
-        _CODES.clear()
-    _learn(list({w for words in parts for w in words if w not in _CODES}), tokenizer, ends)
-    for words in parts:
-        yield b"".join(map(_CODES.__getitem__, words))
-
-
 def tokenised(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Stored rows (doc_id, part, slot, full, doc_tokens, rest, ids).
 
@@ -186,36 +136,26 @@ def tokenised(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) ->
     whole sequences that come before the row's own in its part.
     """
     model = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = np.array([END_ID], "<u4").tobytes()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, part int, slot long, full long, doc_tokens long, rest long, ids binary"
+    names = ["doc_id", "part", "slot", "full", "doc_tokens", "rest", "ids"]
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(model)
-        ends = np.zeros(tokenizer.get_vocab_size(), bool)
-        ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        encoder, end = Encoder(model), np.array([END_ID], "<u4").tobytes()
         part, slots, full = TaskContext.get().partitionId(), np.zeros(capacity, np.int64), 0
-        for frame in frames:
-            for low in range(0, len(frame), 500):
-                piece = frame.iloc[low : low + 500]
-                ids = [x + end for x in _token_bytes(list(piece["text"]), tokenizer, ends)]
-                tokens = np.array([len(x) // 4 for x in ids], np.int64)
-                rest, whole = tokens % capacity, tokens // capacity
-                slot = np.empty(len(rest), np.int64)
-                for i, r in enumerate(rest):
-                    slot[i] = slots[r]
-                    slots[r] += 1
-                before = full + np.cumsum(whole) - whole
-                full += int(whole.sum())
-                yield pd.DataFrame({
-                    "doc_id": piece["doc_id"], "part": part, "slot": slot, "full": before,
-                    "doc_tokens": tokens, "rest": rest, "ids": ids,
-                })
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, part int, slot long, full long, doc_tokens long, rest long, ids binary"
-    return written(docs.select("doc_id", "text").mapInPandas(encode, schema), "token_ids")
+        for doc_ids, texts in text_blocks(batches):
+            ids = [x + end for x in encoder.encode(texts)]
+            tokens = np.array([len(x) // 4 for x in ids], np.int64)
+            rest, whole = tokens % capacity, tokens // capacity
+            slot = running_numbers(rest, slots)
+            before = full + np.cumsum(whole) - whole
+            full += int(whole.sum())
+            columns = [doc_ids, np.full(len(ids), part, np.int32), slot, before, tokens, rest, pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    return written(docs.select("doc_id", "text").mapInArrow(encode, schema), "token_ids")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
