@@ -435,12 +435,12 @@ def prescriber_state_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_prescriber_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the partitioned prescriber table with the current report and read it back."""
+    """Replace the partitioned prescriber table with the current report in one step and read it back."""
     # Used only if the database is new to the session: a fresh folder, so a
     # previous process's files are never adopted into this run's table.
     location = workspace.run_folder(spark, "catalog")
-    table = "prescribers.df_prescriber"
-    tables.table_overwrite(spark, prescriber_report_job(spark, data_dir), table, ["presc_state"], location)
+    table = "prescribers.df_current_prescriber"
+    tables.table_swap(spark, prescriber_report_job(spark, data_dir), table, ["presc_state"], location)
     return spark.table(table)
 
 

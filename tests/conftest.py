@@ -76,6 +76,8 @@ def duck(sf_dir):
 
 
 def _norm_value(v):
+    if isinstance(v, list):
+        return tuple(map(_norm_value, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
