@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlens.plans import presets
 from rxlens.sources.files import scan_folder, table_path
-from rxlens.sources.schemas import CLAIMS_EXTRACT_SCHEMA, PLACES_SCHEMA, RAW_CLAIMS_SCHEMA
+from rxlens.sources.schemas import CLAIMS_EXTRACT_SCHEMA, DRUG_MIX_SCHEMA, PLACES_SCHEMA, RAW_CLAIMS_SCHEMA
 
 PLACES = "us_places"
 CLAIMS = "partd_prescriber_drug"
 EXTRACT = "claims_extract"
+DRUG_MIX = "partd_drug_mix"
 
 
 def raw_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,11 @@ def claims_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_folder(spark, table_path(data_dir, EXTRACT), CLAIMS_EXTRACT_SCHEMA)
 
 
+def drug_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed claim totals per prescriber and drug, with the prescriber's registered specialty."""
+    return scan_folder(spark, table_path(data_dir, DRUG_MIX), DRUG_MIX_SCHEMA)
+
+
 def clean_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return presets.clean_cities(raw_places(spark, data_dir))
 

@@ -8,6 +8,7 @@ under the session's shared work folder, see :mod:`rxlens.workspace`.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from rxlens.sinks import tables
 from rxlens.sources.files import table_path
 from rxlens.sources.schemas import CLEAN_CLAIMS_SCHEMA, RAW_CLAIMS_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 def clean_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places reduced to the six report columns, names upper-cased."""
@@ -246,17 +249,7 @@ def stamp_run_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows at each stage of the job."""
-    raw_places = inputs.raw_places(spark, data_dir)
-    raw = inputs.raw_claims(spark, data_dir)
-    cities = presets.clean_cities(raw_places)
-    claims = presets.clean_claims(raw)
-    return validation.stage_row_counts(
-        raw_places, raw, cities, claims, presets.city_report(cities, claims), presets.prescriber_report(claims)
-    )
-
-
-# ---------------------------------------------------------------------------
-# Ordered views.
+    return validation.stage_row_counts(inputs.raw_places(spark, data_dir), inputs.raw_claims(spark, data_dir))
 
 
 def sort_clean_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +336,7 @@ def stage_clean_claims_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_claims_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the clean claims as one bzip2 JSON-lines file and read it back typed."""
     root = workspace.run_folder(spark, "clean_claims_json")
-    path = file_sinks.sink_json(inputs.clean_claims(spark, data_dir), root, workspace.run_time_now(), max_files=1)
+    path = file_sinks.sink_json(inputs.clean_claims(spark, data_dir), root, workspace.run_time_now())
     return file_sinks.read_json_typed(spark, path, CLEAN_CLAIMS_SCHEMA)
 
 
@@ -460,5 +453,10 @@ def prescriber_drug_clusters_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def predict_specialty_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean claim rows lacking a specialty, filled from the prescriber or a drug-mix model."""
-    return prescribing.predict_specialty(inputs.clean_claims(spark, data_dir))
+    """Each prescriber's specialty, predicted from its drugs where missing or held out to measure accuracy."""
+    folder = workspace.run_folder(spark, "specialties")
+    prescribing.predict_specialty(inputs.drug_mix(spark, data_dir)).write.parquet(f"{folder}/predictions")
+    predictions = spark.read.parquet(f"{folder}/predictions")
+    prescribing.specialty_accuracy(predictions).write.parquet(f"{folder}/accuracy")
+    log.info("specialties predicted: %s", spark.read.parquet(f"{folder}/accuracy").first())
+    return predictions

@@ -5,20 +5,17 @@
   connected components.
 * ``prescriber_drug_clusters`` groups prescribers by their drug mix with
   MLlib k-means on normalised drug-presence vectors.
-* ``predict_specialty`` trains a Bernoulli naive Bayes model on the same
-  vectors, scores it against the majority class on held-out prescribers, and
-  fills missing specialties with whichever did better.
+* ``predict_specialty`` learns specialties from the drugs prescribed, by naive
+  Bayes on the same vectors, and names one for every prescriber that lacks it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, IndexToString, Normalizer, StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,93 +89,53 @@ def prescriber_drug_clusters(claims: DataFrame, k: int = 8, seed: int = 7) -> Da
     )
 
 
-def _known_specialty(claims: DataFrame) -> DataFrame:
-    """Each prescriber's most frequent non-null specialty text (ties: smallest text)."""
-    counted = (
-        claims.where(F.col("presc_description").isNotNull())
-        .groupBy("presc_id", "presc_description")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    w = Window.partitionBy("presc_id").orderBy(F.col("n").desc(), F.col("presc_description").asc())
-    return (
-        counted.withColumn("r", F.row_number().over(w))
-        .where(F.col("r") == 1)
-        .select("presc_id", F.col("presc_description").alias("specialty"))
-    )
-
-
-@dataclass
-class SpecialtyModel:
-    """A fitted specialty classifier and how it did on held-out prescribers."""
-
-    model: PipelineModel
-    accuracy: float
-    majority_label: str | None
-    majority_accuracy: float
+def predict_specialty(mix: DataFrame) -> DataFrame:
+    """(presc_id, presc_description, role, predicted) of every prescriber of a drug mix.
 
-    @property
-    def beats_majority(self) -> bool:
-        return self.accuracy > self.majority_accuracy
+    ``presc_description`` is the prescriber's registered specialty, the first in
+    code-point order if rows differ.  ``role`` is 'missing' where there is none,
+    'held_out' for the fifth of the others that the number's last digit but one
+    picks, and 'training' for the rest.  ``predicted`` is learned from the drugs of
+    the training prescribers and null for them; a prescriber without any drug gets
+    their commonest specialty.
 
-
-def specialty_model(claims: DataFrame, holdout: float = 0.2, seed: int = 11) -> SpecialtyModel:
-    """Fit the specialty classifier on drug-presence vectors and score it on held-out prescribers.
-
-    Prescribers with a known specialty are split by a hash of their number, so
-    the split is reproducible and independent of partitioning.  The majority
-    class of the training part is the baseline the model has to beat.
+    The model holds one number per specialty and drug, however many prescribers
+    there are.
     """
-    labelled = _drug_documents(claims).join(_known_specialty(claims), "presc_id")
-    bucket = F.pmod(F.xxhash64("presc_id", F.lit(seed)), F.lit(1000))
-    cut = int(holdout * 1000)
-    train = labelled.where(bucket >= cut)
-    test = labelled.where(bucket < cut)
-    pipeline = Pipeline(
-        stages=[
-            _drug_vectorizer(train, "features"),
-            StringIndexer(inputCol="specialty", outputCol="label", handleInvalid="keep"),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="bernoulli", smoothing=1.0),
-        ]
+    held_out = F.expr("(presc_id - pmod(presc_id, 10)) div 10 % 5 = 0")
+    docs = mix.groupBy("presc_id").agg(
+        F.min("presc_description").alias("presc_description"), F.collect_set("drug_name").alias("drugs")
     )
-    model = pipeline.fit(train)
-    majority = train.groupBy("specialty").count().orderBy(F.col("count").desc(), F.col("specialty")).first()
-    majority_label = majority["specialty"] if majority else None
-    scores = model.transform(test).agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("model"),
-        F.avg((F.col("specialty") == F.lit(majority_label)).cast("double")).alias("majority"),
-    ).first()
-    return SpecialtyModel(model, float(scores["model"] or 0.0), majority_label, float(scores["majority"] or 0.0))
-
-
-def predict_specialty(claims: DataFrame) -> DataFrame:
-    """Fill missing specialties of clean claim rows.
-
-    A row's missing specialty takes the prescriber's own most frequent
-    specialty when it has one (``fill_source`` 'prescriber').  Otherwise the
-    drug-mix classifier predicts it ('model') if it beat the majority class on
-    held-out prescribers, else the majority class is used ('majority').
-    Returns presc_id, drug_name, presc_description, fill_source.
-    """
-    fitted = specialty_model(claims)
-    known = _known_specialty(claims)
-    missing = claims.where(F.col("presc_description").isNull()).select("presc_id", "drug_name")
-    unknown_ids = missing.select("presc_id").distinct().join(known, "presc_id", "left_anti")
-    if fitted.beats_majority:
-        labels = list(fitted.model.stages[1].labelsArray[0])
-        docs = _drug_documents(claims).join(unknown_ids, "presc_id")
-        predicted = IndexToString(inputCol="prediction", outputCol="guess", labels=labels).transform(
-            fitted.model.transform(docs)
-        ).select("presc_id", "guess", F.lit("model").alias("source"))
+    role = F.when(F.col("presc_description").isNull(), "missing").when(held_out, "held_out").otherwise("training")
+    docs = docs.withColumn("role", role).checkpoint()
+    train = docs.where("role = 'training'")
+    if train.isEmpty():
+        return docs.select("presc_id", "presc_description", "role", F.lit(None).cast("string").alias("predicted"))
+    if train.where(F.size("drugs") > 0).isEmpty():
+        guessed = docs.withColumn("guess", F.lit(_commonest_specialty(train)))
     else:
-        predicted = unknown_ids.select(
-            "presc_id", F.lit(fitted.majority_label).alias("guess"), F.lit("majority").alias("source")
-        )
-    filled = missing.join(known, "presc_id", "left").join(predicted, "presc_id", "left")
-    return filled.select(
-        "presc_id",
-        "drug_name",
-        F.coalesce("specialty", "guess").alias("presc_description"),
-        F.when(F.col("specialty").isNotNull(), F.lit("prescriber")).otherwise(F.col("source")).alias("fill_source"),
+        specialties = StringIndexer(inputCol="presc_description", outputCol="label").fit(train)
+        vectors = _drug_vectorizer(train, "features").fit(train)
+        model = NaiveBayes(smoothing=0.1).fit(vectors.transform(specialties.transform(train)))
+        names = IndexToString(inputCol="prediction", outputCol="guess", labels=specialties.labelsArray[0])
+        guessed = names.transform(model.transform(vectors.transform(docs)))
+    predicted = F.when(F.col("role") != "training", F.col("guess")).alias("predicted")
+    return guessed.select("presc_id", "presc_description", "role", predicted)
+
+
+def _commonest_specialty(training: DataFrame) -> str | None:
+    counts = training.groupBy("presc_description").count()
+    first = counts.orderBy(F.desc("count"), "presc_description").first()
+    return first["presc_description"] if first else None
+
+
+def specialty_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: held-out prescribers, the share predicted right, and the share that the commonest specialty would get."""
+    commonest = _commonest_specialty(predictions.where("role = 'training'"))
+    right = F.avg((F.col("predicted") == F.col("presc_description")).cast("double"))
+    always = F.avg((F.col("presc_description") == F.lit(commonest)).cast("double"))
+    return predictions.where("role = 'held_out'").agg(
+        F.count("*").alias("held_out"), right.alias("accuracy"), always.alias("commonest_accuracy")
     )
 
 

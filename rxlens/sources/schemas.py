@@ -104,6 +104,16 @@ CLAIMS_EXTRACT_SCHEMA = T.StructType(
     ]
 )
 
+# Typed claim totals per prescriber and drug, all years together.
+DRUG_MIX_SCHEMA = T.StructType(
+    [
+        T.StructField("presc_id", T.LongType()),
+        T.StructField("presc_description", _S),
+        T.StructField("drug_name", _S),
+        T.StructField("tx_count", T.IntegerType()),
+    ]
+)
+
 CITY_REPORT_COLUMNS = ["city", "state_name", "country_name", "population", "num_zips", "num_prescriber"]
 PRESCRIBER_REPORT_COLUMNS = [
     "presc_id",

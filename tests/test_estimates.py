@@ -102,15 +102,36 @@ def test_clusters_cover_every_prescriber(spark, sf_dir):
     assert clusters.where((F.col("cluster") < 0) | (F.col("cluster") >= 8)).count() == 0
 
 
-def test_specialty_fill_uses_the_better_predictor(spark, sf_dir):
-    claims = inputs.clean_claims(spark, sf_dir)
-    fitted = prescribing.specialty_model(claims)
-    assert 0.0 <= fitted.accuracy <= 1.0 and 0.0 <= fitted.majority_accuracy <= 1.0
-    filled = jobs.predict_specialty_job(spark, sf_dir)
-    assert filled.count() == claims.where(F.col("presc_description").isNull()).count()
-    assert filled.where(F.col("presc_description").isNull()).count() == 0
-    sources = {r[0] for r in filled.select("fill_source").distinct().collect()}
-    assert sources <= {"prescriber", "model" if fitted.beats_majority else "majority"}
+def test_specialties_are_predicted_from_drugs(spark, sf_dir):
+    found = jobs.predict_specialty_job(spark, sf_dir)
+    mix = inputs.drug_mix(spark, sf_dir)
+    rows = {r.presc_id: r for r in found.collect()}
+    assert len(rows) == found.count() == mix.select("presc_id").distinct().count()
+    registered = {r[0]: r[1] for r in mix.groupBy("presc_id").agg(F.min("presc_description")).collect()}
+    learned = {r.presc_description for r in rows.values() if r.role == "training"}
+    for presc_id, r in rows.items():
+        assert r.presc_description == registered[presc_id]
+        role = "missing" if r.presc_description is None else "held_out" if presc_id // 10 % 5 == 0 else "training"
+        assert r.role == role and (r.predicted is None if role == "training" else r.predicted in learned)
+    scores = prescribing.specialty_accuracy(found).first()
+    assert scores.held_out >= 100 and scores.accuracy > 0.75 > 0.2 > scores.commonest_accuracy
+    held_out = [r for r in rows.values() if r.role == "held_out"]
+    assert scores.accuracy == pytest.approx(sum(r.predicted == r.presc_description for r in held_out) / len(held_out))
+
+
+def test_specialties_of_few_rows(spark):
+    schema = "presc_id long, presc_description string, drug_name string, tx_count int"
+    rows = [(11, "b", "x", 1), (11, "a", "x", 1), (12, "a", None, None), (21, None, "x", 1), (31, None, None, None), (51, "z", "y", 1)]
+    found = {r.presc_id: tuple(r)[1:] for r in prescribing.predict_specialty(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {
+        11: ("a", "training", None), 12: ("a", "training", None), 21: (None, "missing", "a"),
+        31: (None, "missing", "a"), 51: ("z", "held_out", "a"),
+    }
+    no_drugs = spark.createDataFrame([(11, "a", None, 1), (21, None, None, 1)], schema)
+    assert {r.predicted for r in prescribing.predict_specialty(no_drugs).collect()} == {None, "a"}
+    no_training = spark.createDataFrame([(51, "a", "x", 1), (21, None, "x", 1)], schema)
+    assert {r.predicted for r in prescribing.predict_specialty(no_training).collect()} == {None}
+    assert prescribing.predict_specialty(no_training.limit(0)).count() == 0
 
 
 def test_named_token_count_equals_builtin(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import datetime as dt
 import os
 import tempfile
@@ -11,7 +12,7 @@ import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
-from rxlens.plans import jobs, presets, publish
+from rxlens.plans import jobs, presets, publish, validation
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import jdbc, tables
 from rxlens.sources.files import list_data_files, scan_folder
@@ -62,11 +63,34 @@ def test_csv_and_json_round_trips(spark, sf_dir, duck):
     assert norm_rows(map(tuple, got.collect())) == norm_rows(want.fetchall())
 
 
-def test_json_archive_is_one_bzip2_file(spark, sf_dir):
+def test_json_archive_is_one_bzip2_file_of_many_streams(spark):
     root = tempfile.mkdtemp(prefix="json-")
-    path = file_sinks.sink_json(jobs.clean_claims_job(spark, sf_dir), root, RUN)
-    data = [f for f in os.listdir(path) if not f.startswith((".", "_"))]
-    assert len(data) == 1 and data[0].endswith(".json.bz2")
+    rows = spark.range(0, 200_000, 1, 7).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    for kept in (rows.limit(5), rows.where("id < 0"), rows):  # each replaces the one before
+        path = file_sinks.sink_json(kept, root, RUN)
+        assert [f for f in os.listdir(path) if not f.startswith(".")] == ["part-00000.json.bz2"]
+        assert file_sinks.read_json_typed(spark, path, rows.schema).count() == kept.count()
+    with open(f"{path}/part-00000.json.bz2", "rb") as file:
+        data = file.read()
+    assert data.count(b"BZh91AY&SY") >= 7 and len(bz2.decompress(data).splitlines()) == 200_000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:  # read by many tasks, across the streams' borders
+        found = file_sinks.read_json_typed(spark, path, rows.schema)
+        assert found.rdd.getNumPartitions() > 5 and _rows(found) == _rows(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_stages_are_counted_without_a_second_read_of_the_claims(spark, sf_dir, duck):
+    counts = jobs.stage_row_counts_job(spark, sf_dir)
+    assert "partd_prescriber_drug" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(counts, duck, validation.STAGE_ROW_COUNTS_SQL)
+
+
+def test_all_rows_carry_one_run_time(spark, sf_dir):
+    stamped = jobs.stamp_run_time_job(spark, sf_dir).repartition(5)
+    times = {r.run_ts for _ in range(2) for r in stamped.select("run_ts").distinct().collect()}
+    assert len(times) == 1 and times.pop().microsecond == 0
 
 
 def test_table_append_twice_then_overwrite(spark):
