@@ -25,7 +25,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlens.llm.common import table, written
+from rxlens.llm.common import bind, table, written
 from rxlens.llm.spans import apart, listed, matches, number
 
 LOCAL = "A-Za-z0-9._%+-"
@@ -90,6 +90,9 @@ def _judged(text: Column, spans: Column) -> Column:
     def one(s: Column) -> Column:
         before = F.lower(F.substring(text, F.greatest(s["start"] - AROUND + 1, F.lit(1)), F.least(s["start"], F.lit(AROUND))))
         after = F.substring(text, s["end"] + 1, F.lit(1))
+        return bind(F.struct(before.alias("before"), after.alias("after")), lambda around: judge(s, around["before"], around["after"]))
+
+    def judge(s: Column, before: Column, after: Column) -> Column:
         digits = _digits(s["value"])
         strict = F.when(s["kind"] == "card", _valid_card(digits)).when(s["kind"] == "phone", ~digits.rlike("^[01]"))
         announced = before.rlike(r"(?<![a-z])(?:" + "|".join(ANNOUNCING) + r")[^a-z]{0,12}$")
@@ -100,7 +103,7 @@ def _judged(text: Column, spans: Column) -> Column:
             s["value"].alias("value"),
             F.struct(
                 strict.cast("int").alias("strict"),
-                F.when(announced, 1).alias("announced"),
+                announced.cast("int").alias("announced"),
                 F.when(s["start"] >= 0, apart_from_numbers.cast("int")).alias("enclosed"),
             ).alias("votes"),
             F.struct(

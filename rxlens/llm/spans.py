@@ -2,7 +2,8 @@
 
 Patterns are written so that a match attempt never runs over the same
 characters again: repeated groups are possessive, and a run of characters is
-entered only at its start.  That keeps very long texts linear.
+entered only at its start.  Arrays grow and are searched by blocks, so texts with
+very many matches stay affordable too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rxlens.llm.common import bind
 
+BLOCK = 256
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -21,6 +23,12 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def _blocks(items: Column) -> Column:
+    """The array cut into arrays of BLOCK items."""
+    starts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.slice(items, i, BLOCK))
+
+
 def matches(text: Column, pattern: str, kind: str, rank: int, keep: Callable[[Column], Column], where: Column) -> Column:
     """Spans of the leftmost non-overlapping matches that ``keep`` accepts, in code points, end exclusive.
 
@@ -41,8 +49,13 @@ def matches(text: Column, pattern: str, kind: str, rank: int, keep: Callable[[Co
         grown = F.when(kept, F.concat(state["found"], F.array(span).cast(SPANS))).otherwise(state["found"])
         return F.struct(end.alias("at"), grown.alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
-    return F.when(where, F.aggregate(parts, start, step, lambda state: state["found"])).otherwise(no_spans())
+    def step_block(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(state["at"].alias("at"), no_spans().alias("found")), step)
+        return bind(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["blocks"], F.array(o["found"])).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    found = bind(parts, lambda p: F.aggregate(_blocks(p), start, step_block, lambda state: F.flatten(state["blocks"])))
+    return F.when(where, found).otherwise(no_spans())
 
 
 def listed(spans: Column) -> Column:
@@ -60,6 +73,15 @@ def number(spans: Column, kind: str) -> Column:
 
 def apart(spans: Column, others: Column) -> Column:
     """The spans that overlap none of the others."""
+
+    def bounded(block: Column) -> Column:
+        last = F.array_max(F.transform(block, lambda x: x["end"]))
+        return F.struct(block[0]["start"].alias("start"), last.alias("end"), block.alias("spans"))
+
+    def meets(s: Column, x: Column) -> Column:
+        return (x["start"] < s["end"]) & (s["start"] < x["end"])
+
     return bind(
-        others, lambda o: F.filter(spans, lambda s: ~F.exists(o, lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"])))
+        F.transform(_blocks(F.sort_array(others)), bounded),
+        lambda o: F.filter(spans, lambda s: ~F.exists(o, lambda b: meets(s, b) & F.exists(b["spans"], lambda x: meets(s, x)))),
     )
