@@ -5,6 +5,7 @@
 
 Exits with status 1 on any error; earlier writes of the run stay in place,
 and a rerun for the same ``--run-ts`` with ``--idempotent`` replaces them.
+With ``--whole`` readers see nothing of a run before all of it is published.
 Connection properties are read from a file so they never appear in a process
 listing or a log.
 """
@@ -31,6 +32,7 @@ def _parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--jdbc-properties", default=None, help="JSON file of connection properties")
     p.add_argument("--run-ts", default=None, help="run time (ISO 8601, UTC); default now")
     p.add_argument("--idempotent", action="store_true", help="replace this run's rows instead of appending")
+    p.add_argument("--whole", action="store_true", help="show all reports in all sinks at once, when the run has finished")
     p.add_argument("--dedupe", action="store_true", help="drop whole-row duplicate claims after the fill")
     return p.parse_args(argv)
 
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         from pyspark.sql import SparkSession
 
         from rxlens import workspace
-        from rxlens.plans import presets, publish
+        from rxlens.plans import atomic, presets, publish
         from rxlens.sources.files import scan_folder
         from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 
@@ -63,7 +65,15 @@ def main(argv: list[str] | None = None) -> int:
             jdbc_url=args.jdbc_url,
             jdbc_properties=props,
         )
-        if args.idempotent:
+        if args.whole:
+            with publish.Staging(spark) as staging:
+                cities = presets.clean_cities(scan_folder(spark, args.places))
+                parsed = staging.stored(presets.parse_claim_rows(scan_folder(spark, args.claims, RAW_CLAIMS_SCHEMA)), "claims")
+                claims = presets.fill_claim_counts(parsed)
+                claims = staging.stored(claims.dropDuplicates(), "distinct_claims") if args.dedupe else claims
+                reports = {"city_report": presets.city_report(cities, claims), "prescriber_report": presets.prescriber_report(claims)}
+                log.info("published: %s", atomic.publish_whole(spark, reports, targets, run_ts.isoformat()))
+        elif args.idempotent:
             workspace.work_root(spark)
             cities = presets.clean_cities(scan_folder(spark, args.places))
             claims = presets.clean_claims(scan_folder(spark, args.claims, RAW_CLAIMS_SCHEMA))

@@ -63,6 +63,26 @@ def stage_table(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFram
     return spark.read.parquet(f"{folder}/{name}"), folder
 
 
+class Staging:
+    """Tables stored for the time of one run; their folders go when it ends, whether it succeeds or fails."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        folder = workspace.run_folder(self.spark, "staging")
+        self.folders.append(folder)  # noted first, so that a write that fails is removed too
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return self.spark.read.parquet(f"{folder}/{name}")
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for folder in self.folders:
+            workspace.remove_run_folder(self.spark, folder)
+
+
 def run_concurrently(*steps: Callable[[], object]) -> list[object]:
     """Run independent steps, each of which submits Spark jobs, from parallel driver threads.
 
@@ -105,13 +125,18 @@ def publish_reports(
     places = scan_folder(spark, places_folder)
     raw = scan_folder(spark, claims_folder, RAW_CLAIMS_SCHEMA)
     cities = presets.clean_cities(places)
-    # The landed text is parsed once into the staged table; the fill mean is
-    # then a one-column read of the staged Parquet, not a second text scan.
-    parsed, staging = stage_table(spark, presets.parse_claim_rows(raw), "parsed_claims")
-    claims = presets.fill_claim_counts(parsed)
-    if dedupe:
-        claims, dedupe_staging = stage_table(spark, claims.dropDuplicates(), "clean_claims")
+    with Staging(spark) as staging:
+        # The landed text is parsed once into the staged table; the fill mean is
+        # then a one-column read of the staged Parquet, not a second text scan.
+        claims = presets.fill_claim_counts(staging.stored(presets.parse_claim_rows(raw), "parsed_claims"))
+        if dedupe:
+            claims = staging.stored(claims.dropDuplicates(), "clean_claims")
+        return _publish(spark, cities, claims, targets, run_ts, staging)
 
+
+def _publish(
+    spark: SparkSession, cities: DataFrame, claims: DataFrame, targets: PublishTargets, run_ts: dt.datetime, staging: Staging
+) -> DataFrame:
     findings_path = f"{targets.output_root.rstrip('/')}/validation_{run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)}"
     city, city_obs = _count_rows(presets.city_report(cities, claims), "city_report")
     presc, presc_obs = _count_rows(presets.prescriber_report(claims), "prescriber_report")
@@ -126,9 +151,9 @@ def publish_reports(
 
     # Each report is stored once by as many tasks as it needs; only its snapshot goes through one or two.
     stages = run_concurrently(
-        record_findings, lambda: stage_table(spark, city, "city_report"), lambda: stage_table(spark, presc, "prescriber_report")
+        record_findings, lambda: staging.stored(city, "city_report"), lambda: staging.stored(presc, "prescriber_report")
     )
-    (city_written, city_staging), (presc_written, presc_staging) = stages[1:]
+    city_written, presc_written = stages[1:]
     sinks = [
         lambda: file_sinks.sink_orc(city_written, _report_root(targets, "city"), run_ts, max_files=1),
         lambda: file_sinks.sink_parquet(presc_written, _report_root(targets, "prescriber"), run_ts, max_files=2),
@@ -147,8 +172,6 @@ def publish_reports(
             ),
         ]
     run_concurrently(*sinks)
-    for folder in (staging, city_staging, presc_staging, *([dedupe_staging] if dedupe else [])):
-        workspace.remove_run_folder(spark, folder)
     counts = [
         ("city_report", int(city_obs.get["rows"])),
         ("prescriber_report", int(presc_obs.get["rows"])),
@@ -241,12 +264,12 @@ def republish_run(
     """
     run_id = run_ts.strftime(file_sinks.SNAPSHOT_TIME_FORMAT)
     stamp = C.run_timestamp(run_ts)
-    claims, staging = stage_table(spark, claims, "clean_claims")
-    city = presets.city_report(cities, claims).withColumn("run_ts", stamp)
-    presc = presets.prescriber_report(claims).withColumn("run_ts", stamp)
-    city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
-    presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
-    workspace.remove_run_folder(spark, staging)
+    with Staging(spark) as staging:
+        claims = staging.stored(claims, "clean_claims")
+        city = presets.city_report(cities, claims).withColumn("run_ts", stamp)
+        presc = presets.prescriber_report(claims).withColumn("run_ts", stamp)
+        city_path = file_sinks.sink_orc(city, _report_root(targets, "city"), run_ts, max_files=1)
+        presc_path = file_sinks.sink_parquet(presc, _report_root(targets, "prescriber"), run_ts, max_files=2)
     city_written = spark.read.orc(city_path)
     presc_written = spark.read.parquet(presc_path)
     tables.table_replace_partitions(
