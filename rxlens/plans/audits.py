@@ -386,3 +386,26 @@ SELECT y.data_year, last.source_file, last.arrived_at,
          AS delay_days
 FROM (SELECT DISTINCT data_year FROM files) AS y LEFT JOIN last USING (data_year)
 """
+
+
+def repair_prescriber_numbers(raw: DataFrame) -> DataFrame:
+    """(npi, claim_rows, repaired_npi) of every invalid prescriber number.
+
+    Surrounding spaces are taken off first.  What is still invalid is repaired by
+    the only valid number in the table that differs in one character and shares a
+    prescriber's name with it; where none or several qualify there is no repair.
+    """
+    trimmed = F.trim("npi")
+    name = F.upper(F.trim(C.full_name("nppes_provider_first_name", "nppes_provider_last_org_name")))
+    numbers = raw.where("npi IS NOT NULL").groupBy("npi", trimmed.alias("number"), name.alias("name")).agg(F.count("*").alias("n"))
+    numbers = numbers.withColumn("valid", C.npi_problem("number").isNull()).checkpoint()  # a row per number and name
+    named = numbers.where("name <> ''").select("number", "name", "valid").distinct()
+    near = (
+        named.where("NOT valid")
+        .join(named.where("valid").select(F.col("number").alias("right"), "name"), "name")
+        .where((F.length("number") == F.length("right")) & (F.levenshtein("number", "right", 1) == 1))
+    )
+    repairs = near.groupBy("number").agg(F.min("right").alias("first"), F.max("right").alias("last")).where("first = last")
+    wrong = numbers.where(C.npi_problem("npi").isNotNull()).groupBy("npi", "number", "valid").agg(F.sum("n").alias("claim_rows"))
+    repaired = F.when(F.col("valid"), F.col("number")).otherwise(F.col("first"))
+    return wrong.join(repairs, "number", "left").select("npi", "claim_rows", repaired.alias("repaired_npi"))

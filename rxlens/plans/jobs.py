@@ -17,6 +17,7 @@ from rxlens import workspace
 from rxlens.functions import udfs
 from rxlens.plans import (
     audits,
+    costs,
     current,
     estimates,
     ingest,
@@ -454,9 +455,33 @@ def prescriber_drug_clusters_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def predict_specialty_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prescriber's specialty, predicted from its drugs where missing or held out to measure accuracy."""
+    workspace.work_root(spark)
     folder = workspace.run_folder(spark, "specialties")
     prescribing.predict_specialty(inputs.drug_mix(spark, data_dir)).write.parquet(f"{folder}/predictions")
     predictions = spark.read.parquet(f"{folder}/predictions")
     prescribing.specialty_accuracy(predictions).write.parquet(f"{folder}/accuracy")
     log.info("specialties predicted: %s", spark.read.parquet(f"{folder}/accuracy").first())
     return predictions
+
+
+def drugs_prescribed_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of drugs that the same prescribers use, and how much more often than by chance."""
+    workspace.work_root(spark)
+    return prescribing.drugs_prescribed_together(inputs.drug_mix(spark, data_dir))
+
+
+def prescriber_cost_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prescriber's drug cost against the national cost of the same drugs."""
+    latest, _ = publish.stage_table(spark, publish.latest_versions(inputs.raw_claims(spark, data_dir)), "latest_claims")
+    return costs.prescriber_cost_index(latest)
+
+
+def yearly_totals_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each data year's claims and cost as known at the end of every month."""
+    return costs.yearly_totals_as_known(inputs.raw_claims(spark, data_dir))
+
+
+def repair_prescriber_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right number for every malformed or mistyped prescriber number."""
+    workspace.work_root(spark)
+    return audits.repair_prescriber_numbers(inputs.raw_claims(spark, data_dir))

@@ -139,6 +139,42 @@ def specialty_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def drugs_prescribed_together(mix: DataFrame, least_percent: int = 1) -> DataFrame:
+    """Pairs of drugs that at least ``least_percent`` of the prescribers use both, and how much more often than by chance.
+
+    Only drugs that are common enough on their own are paired.  Their number
+    depends on how many drugs a prescriber uses, not on how many prescribers or
+    drugs there are, and pairs are counted where they arise before they are shuffled.
+    """
+    used = mix.where("drug_name IS NOT NULL").select("presc_id", "drug_name").distinct().checkpoint()
+    n = used.select("presc_id").distinct().count()
+    drugs = used.groupBy("drug_name").agg(F.count("*").alias("prescribers")).where(F.col("prescribers") * 100 >= n * least_percent)
+    sets = used.join(drugs.select("drug_name"), "drug_name").groupBy("presc_id").agg(F.array_sort(F.collect_set("drug_name")).alias("drugs"))
+    later = F.transform("drugs", lambda a, i: F.transform(F.slice("drugs", i + 2, F.size("drugs")), lambda b: F.struct(a.alias("drug_a"), b.alias("drug_b"))))
+    pairs = sets.select(F.inline(F.flatten(later))).groupBy("drug_a", "drug_b").agg(F.count("*").alias("prescribers_both"))
+    a, b = (drugs.select(F.col("drug_name").alias(f"drug_{x}"), F.col("prescribers").alias(f"prescribers_{x}")) for x in "ab")
+    lift = F.col("prescribers_both") * F.lit(float(n)) / (F.col("prescribers_a") * F.col("prescribers_b"))
+    return (
+        pairs.where(F.col("prescribers_both") * 100 >= n * least_percent)
+        .join(a, "drug_a")
+        .join(b, "drug_b")
+        .select("drug_a", "drug_b", "prescribers_a", "prescribers_b", "prescribers_both", lift.alias("lift"))
+    )
+
+
+DRUGS_PRESCRIBED_TOGETHER_SQL = """
+WITH used AS (SELECT DISTINCT presc_id, drug_name FROM partd_drug_mix WHERE drug_name IS NOT NULL),
+drugs AS (SELECT drug_name, count(*) AS n FROM used GROUP BY drug_name),
+pairs AS (
+  SELECT a.drug_name AS drug_a, b.drug_name AS drug_b, count(*) AS prescribers_both
+  FROM used AS a JOIN used AS b ON a.presc_id = b.presc_id AND a.drug_name < b.drug_name GROUP BY 1, 2)
+SELECT drug_a, drug_b, a.n AS prescribers_a, b.n AS prescribers_b, prescribers_both,
+       prescribers_both * total / (a.n * b.n) AS lift
+FROM pairs JOIN drugs AS a ON drug_a = a.drug_name JOIN drugs AS b ON drug_b = b.drug_name
+CROSS JOIN (SELECT CAST(count(DISTINCT presc_id) AS DOUBLE) AS total FROM used)
+WHERE 100 * prescribers_both >= total
+"""
+
 # The identity groups as a transitive closure in SQL (a brute-force statement
 # of the same result, practical for small tables).
 SHARED_IDENTITY_GROUPS_SQL = CLEAN_TABLES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """

@@ -16,7 +16,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["us_places", "partd_prescriber_drug", "claims_extract"]
+TABLES = ["us_places", "partd_prescriber_drug", "claims_extract", "partd_drug_mix"]
 
 
 def data_root() -> str:

@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows, norm_rows
 from pyspark.sql import functions as F
 
-from rxlens.functions.columns import token_count
+from rxlens.functions.columns import npi_problem, token_count
 from rxlens.operators.aggregation import stage_side_table
 from rxlens.operators.quality import schema_profile
 from rxlens.functions.udfs import register_functions
@@ -195,3 +195,31 @@ def test_schema_profile_of_a_wide_table(spark):
     df = spark.range(3).select(*[F.when(F.col("id") >= n % 4, n).alias(f"c{n}") for n in range(130)])
     found = {r.column_name: r.missing_count for r in schema_profile(df, "wide").collect()}
     assert found == {f"c{n}": n % 4 for n in range(130)}
+
+
+def test_repaired_numbers_equal_brute_force(spark, sf_dir):
+    raw = inputs.raw_claims(spark, sf_dir)
+    first, last = "nppes_provider_first_name", "nppes_provider_last_org_name"
+    rows = raw.select("npi", F.upper(F.trim(F.concat_ws(" ", first, last))), npi_problem("npi").isNull(), npi_problem(F.trim("npi")).isNull()).collect()
+    names, right, counts = {}, {}, {}
+    for npi, name, valid, trimmed_valid in rows:
+        if npi is None:
+            continue
+        number = npi.strip(" ")
+        names.setdefault(number, set()).update({name} - {""})
+        right[number] = trimmed_valid
+        if not valid:
+            counts[npi] = counts.get(npi, 0) + 1
+    by_name = {}
+    for number, own in names.items():
+        for name in own if right[number] else ():
+            by_name.setdefault(name, set()).add(number)
+
+    def repair(number):
+        known = {k for name in names[number] for k in by_name.get(name, ())}
+        near = [k for k in known if len(k) == len(number) and sum(a != b for a, b in zip(k, number, strict=True)) == 1]
+        return number if right[number] else near[0] if len(near) == 1 else None
+
+    found = [tuple(r) for r in jobs.repair_prescriber_numbers_job(spark, sf_dir).collect()]
+    assert sorted(found) == sorted((npi, n, repair(npi.strip(" "))) for npi, n in counts.items())
+    assert any(number and number != npi.strip(" ") for npi, _, number in found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck_for
 
-from rxlens.plans import audits, estimates, jobs, ordering, summaries, validation
+from rxlens.plans import audits, costs, estimates, jobs, ordering, prescribing, summaries, validation
 
 CASES = [
     (jobs.state_cost_summary_job, summaries.STATE_COST_SUMMARY_SQL),
@@ -40,6 +40,9 @@ CASES = [
     (jobs.number_claims_by_state_job, ordering.NUMBER_CLAIMS_BY_STATE_SQL),
     (jobs.rank_claims_with_gaps_job, ordering.RANK_CLAIMS_WITH_GAPS_SQL),
     (jobs.cost_per_day_outliers_job, estimates.COST_PER_DAY_OUTLIERS_SQL),
+    (jobs.prescriber_cost_index_job, costs.PRESCRIBER_COST_INDEX_SQL),
+    (jobs.yearly_totals_as_known_job, costs.YEARLY_TOTALS_AS_KNOWN_SQL),
+    (jobs.drugs_prescribed_together_job, prescribing.DRUGS_PRESCRIBED_TOGETHER_SQL),
 ]
 
 ORDERED = [
