@@ -20,6 +20,7 @@ from rxlens.plans import (
     costs,
     current,
     estimates,
+    imputation,
     ingest,
     inputs,
     ordering,
@@ -29,6 +30,7 @@ from rxlens.plans import (
     publish,
     summaries,
     validation,
+    warehouse,
 )
 from rxlens.sinks import files as file_sinks
 from rxlens.sinks import tables
@@ -485,3 +487,21 @@ def repair_prescriber_numbers_job(spark: SparkSession, data_dir: str) -> DataFra
     """The right number for every malformed or mistyped prescriber number."""
     workspace.work_root(spark)
     return audits.repair_prescriber_numbers(inputs.raw_claims(spark, data_dir))
+
+
+def load_claims_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current claims into a star schema and read every fact through its dimensions."""
+    root = workspace.run_folder(spark, "warehouse")
+    warehouse.load_warehouse(spark, inputs.raw_places(spark, data_dir), inputs.raw_claims(spark, data_dir), root)
+    return warehouse.read_claims(spark, root)
+
+
+def estimate_missing_claim_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each missing claim count, estimated from the row's other values; the error on held-out rows is stored beside."""
+    folder = workspace.run_folder(spark, "claim_counts")
+    raw = inputs.raw_claims(spark, data_dir)
+    imputation.estimate_missing_claim_counts(raw).write.parquet(f"{folder}/estimates")
+    estimated = spark.read.parquet(f"{folder}/estimates")
+    imputation.estimate_errors(estimated, imputation.training_mean(raw)).write.parquet(f"{folder}/errors")
+    log.info("claim counts estimated: %s", spark.read.parquet(f"{folder}/errors").first())
+    return estimated

@@ -12,7 +12,9 @@ independent engine and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +40,8 @@ def clean_cities(places: DataFrame) -> DataFrame:
     )
 
 
-def parse_claim_rows(raw: DataFrame) -> DataFrame:
-    """Typed claim rows with both required keys present, before imputation."""
+def parse_claim_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed claim rows with both required keys present, before imputation; ``keep`` names raw columns to add as they are."""
     return raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).select(
         F.col("npi").alias("presc_id"),
         F.col("nppes_provider_city").alias("presc_city"),
@@ -52,9 +54,15 @@ def parse_claim_rows(raw: DataFrame) -> DataFrame:
         C.parse_experience("years_of_exp").alias("years_of_exp"),
         F.lit("USA").alias("country_name"),
         C.full_name("nppes_provider_first_name", "nppes_provider_last_org_name").alias("presc_full_name"),
+        *keep,
     )
 
 
+def whole_part(mean: Column) -> Column:
+    """A mean claim count cut to a whole number, towards zero."""
+    return F.when(mean >= 0, F.floor(mean)).otherwise(F.ceil(mean)).cast(T.IntegerType())
+
+
 def claim_count_fill(parsed: DataFrame) -> DataFrame:
     """One row: the mean parsed claim count, its truncation, and the row tallies."""
     return parsed.agg(
@@ -63,10 +71,7 @@ def claim_count_fill(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("tx_count").isNull()).alias("missing_rows"),
     ).select(
         "mean_tx_count",
-        F.when(F.col("mean_tx_count") >= 0, F.floor("mean_tx_count"))
-        .otherwise(F.ceil("mean_tx_count"))
-        .cast(T.IntegerType())
-        .alias("fill_value"),
+        whole_part(F.col("mean_tx_count")).alias("fill_value"),
         F.col("parsed_rows").cast(T.LongType()),
         F.col("missing_rows").cast(T.LongType()),
     )
@@ -146,16 +151,20 @@ def prescriber_report(
     max_experience: int = 50,
     descending: bool = False,
     method: str = "dense",
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Per state, the claim rows holding the ``k`` lowest (or highest) claim counts.
 
+    Columns named in ``within`` come first and give every combination of their
+    values a report of its own.
+
     Only prescribers with ``min_experience`` to ``max_experience`` years are
     ranked.  Ties share a rank, so a state may return many more than ``k`` rows;
     a null state is a group of its own and null counts rank first ascending.
     """
     eligible = claims.where(F.col("years_of_exp").between(min_experience, max_experience))
-    ranked = top_k_per_group(eligible, ["presc_state"], "tx_count", k, method=method, descending=descending)
-    return ranked.select(*PRESCRIBER_REPORT_COLUMNS)
+    ranked = top_k_per_group(eligible, [*within, "presc_state"], "tx_count", k, method=method, descending=descending)
+    return ranked.select(*within, *PRESCRIBER_REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
