@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxlens.sources.records import multi_line_csv
+
 # File name endings recognised in a landing folder, and the reader for each.
 FORMAT_BY_SUFFIX = {
     ".parquet": "parquet",
@@ -172,8 +174,9 @@ def _same_columns(spark: SparkSession, folder: str, schema: T.StructType | None,
         for own, paths in groups.items():
             if fmt == "csv":
                 # All columns are parsed, so that a row with too few or too many values is always noticed.
-                reader = spark.read.options(**LANDED_CSV_OPTIONS, mode="FAILFAST", columnPruning="false", multiLine=multi_line)
-                yield reader.schema(T.StructType([T.StructField(h, T.StringType()) for h in own])).csv(paths)
+                options = {**LANDED_CSV_OPTIONS, "mode": "FAILFAST", "columnPruning": "false"}
+                text = T.StructType([T.StructField(h, T.StringType()) for h in own])
+                yield multi_line_csv(spark, paths, own, options) if multi_line else spark.read.options(**options).schema(text).csv(paths)
             else:
                 yield spark.read.format(fmt).load(paths)
 
@@ -188,7 +191,8 @@ def scan_folder(spark: SparkSession, folder: str, schema: T.StructType | None =
     self-describing formats keep their embedded schema.
 
     A CSV row with too few or too many values is an error.  Quoted values that
-    hold line breaks need ``multi_line``, which reads each CSV file in one task.
+    hold line breaks need ``multi_line``, which reads the CSV files twice and
+    shuffles their lines by file block (:mod:`rxlens.sources.records`).
     """
     parts = [
         df if schema is None else _conform(df, schema, folder) for df in _same_columns(spark, folder, schema, multi_line)
