@@ -3,15 +3,18 @@
 Rules allow or block a host, all its subdomains and the paths below a prefix.
 Hosts whose pages are mostly allowed by rules are trusted seeds, hosts whose
 pages are mostly blocked are blocked seeds.  Trust flows along links from
-trusted seeds (personalised PageRank): whom good hosts link to is good.  Distrust
-flows against the links from blocked seeds: who links to bad hosts is bad.  A
-host's distrust is the average of those it links to, damped, so it depends on
-where its own links lead and not on how many others link there too.  A host on
-which distrust outweighs trust and exceeds the threshold is blocked.
+trusted seeds (personalised PageRank): whom good hosts link to is good.  A host's
+trust is the part of its whole rank that comes from trusted seeds.  Distrust flows
+against the links from blocked seeds: who links to bad hosts is bad.  A host's
+distrust is the average of those it links to, damped, so it depends on where its
+own links lead and not on how many others link there too.  Both lie between 0 and
+1, so neither wins by the mere number of links.  A host on which distrust outweighs
+trust and exceeds the threshold is blocked.
 
 Links are the absolute links in the pages' html, and those between a host and
-its parent domain.  They are counted per pair of hosts before anything is
-shuffled, so that a host with a third of all pages is one row per task.
+its parent domain.  They are counted per pair of hosts in every task before they
+are shuffled, so a host with a third of all pages adds one row per task and
+linked host.
 
 A url that is null or has no ``://`` has an empty host and path, which no rule
 fits, and is allowed.
@@ -70,33 +73,36 @@ def _shares(links: DataFrame) -> DataFrame:
     return written(links.join(total, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")), "host_links")
 
 
-def _spread(scores: DataFrame, shares: DataFrame, rounds: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """(host, score) of (host, seed) after passing scores from src to dst; ``combine`` joins seed and what came in."""
-    scores = scores.select("host", "seed", F.col("seed").alias("score"))
+def _spread(seeds: DataFrame, shares: DataFrame, rounds: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pass the scores in all columns of ``seeds`` but host from src to dst; ``combine`` joins a seed and what came in."""
+    names = [c for c in seeds.columns if c != "host"]
+    scores = seeds.select("*", *[F.col(c).alias(f"{c}_now") for c in names])
     for number in range(1, rounds + 1):
+        sent = scores.select(F.col("host").alias("src"), *[f"{c}_now" for c in names])
         received = (
-            shares.join(scores.select(F.col("host").alias("src"), "score"), "src")
+            shares.join(sent, "src")
             .groupBy(F.col("dst").alias("host"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            .agg(*[F.sum(F.col(f"{c}_now") * F.col("share")).alias(f"{c}_in") for c in names])
         )
-        score = combine(F.col("seed"), DAMPING * F.coalesce("received", F.lit(0.0)))
-        scores = scores.join(received, "host", "left").select("host", "seed", score.alias("score"))
+        now = [combine(F.col(c), DAMPING * F.coalesce(f"{c}_in", F.lit(0.0))).alias(f"{c}_now") for c in names]
+        scores = scores.drop(*[f"{c}_now" for c in names]).join(received, "host", "left").select("host", *names, *now)
         if number % STORE_EVERY == 0:
             scores = written(scores, "host_scores")
-    return scores.select("host", "score")
+    return scores.select("host", *[F.col(f"{c}_now").alias(c) for c in names])
 
 
 def host_scores(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) from (host, trusted, blocked) seed weights; a seed's own weight is 1.
+    """(host, trust, distrust), each from 0 to 1, from (host, trusted, blocked) seed weights; a seed's own weight is 1.
 
-    Distrust is at most 1: it is the damped chance that following links from a host ends at a blocked seed.
+    Trust is the share of a host's PageRank that trusted seeds gave it; distrust is
+    the damped chance that following links from a host ends at a blocked seed.
     """
     shares = _shares(links)
     backwards = shares.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
-    trusted, blocked = (seeds.select("host", F.col(c).alias("seed")) for c in ("trusted", "blocked"))
-    trust = _spread(trusted, shares, rounds, lambda seed, received: seed + received).withColumnRenamed("score", "trust")
-    distrust = _spread(blocked, backwards, rounds, F.greatest).withColumnRenamed("score", "distrust")
-    return trust.join(distrust, "host")
+    ranks = _spread(seeds.select("host", "trusted", F.lit(1.0).alias("any")), shares, rounds, lambda seed, received: seed + received)
+    distrust = _spread(seeds.select("host", F.col("blocked").alias("distrust")), backwards, rounds, F.greatest)
+    both = seeds.select("host", F.col("trusted").alias("seed")).join(ranks, "host").join(distrust, "host")
+    return both.select("host", F.greatest("seed", F.col("trusted") / F.col("any")).alias("trust"), "distrust")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:

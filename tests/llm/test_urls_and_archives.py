@@ -47,10 +47,11 @@ def test_trust_flows_along_links(spark):
     seeds = spark.createDataFrame([(h, float(h == "a"), float(h == "e")) for h in "abcde"], "host string, trusted double, blocked double")
     got = {r.host: (r.trust, r.distrust) for r in urls.host_scores(seeds, links, 12).collect()}
     share = {"a": {"b": 1.0}, "b": {"c": 0.75, "a": 0.25}, "d": {"e": 1.0}}
-    score = {h: float(h == "a") for h in "abcde"}
+    rank, trust = dict.fromkeys("abcde", 1.0), {h: float(h == "a") for h in "abcde"}
     for _ in range(12):
-        score = {h: 1.0 * (h == "a") + 0.85 * sum(score[s] * out.get(h, 0) for s, out in share.items()) for h in "abcde"}
-    assert all(abs(got[h][0] - score[h]) < 1e-9 for h in "abcde")
+        rank = {h: 1 + 0.85 * sum(rank[s] * out.get(h, 0) for s, out in share.items()) for h in "abcde"}
+        trust = {h: (h == "a") + 0.85 * sum(trust[s] * out.get(h, 0) for s, out in share.items()) for h in "abcde"}
+    assert all(abs(got[h][0] - trust[h] / rank[h]) < 1e-9 for h in "bcde") and got["a"][0] == 1
     assert got["d"][1] > 0 and got["e"][1] > 0 and got["a"][1] == 0
 
 
@@ -62,6 +63,15 @@ def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many_they_are(spar
     assert verdicts == {**dict.fromkeys(range(12), "block"), 100: "block", 101: "allow"}
 
 
+def test_one_trusted_link_does_not_outweigh_where_a_hosts_own_links_lead(spark):
+    farm, good = '<a href="http://spam.net/x">', '<a href="http://{}.com/">'
+    rows = [(1, "http://spam.net/", "", "", ""), (2, "http://farm.com/", farm, "", ""), (3, "http://forum.com/", farm, "", "")]
+    rows += [(10, "http://one.org/fr/", good.format("farm"), "", "")]
+    rows += [(20 + i, f"http://many{i}.org/fr/", good.format("forum"), "", "") for i in range(12)]
+    verdicts = {r.page_id: r.verdict for r in urls.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert (verdicts[2], verdicts[3], verdicts[10]) == ("block", "allow", "allow")
+
+
 def test_archives_round_trip(spark, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n\n"
     rows = [(1, "http://a/1", "same"), (5, "http://a/5", "same"), (3, None, "same"), (7, "http://b\n/7", tricky), (8, "u", None), (9, "u", ""), (6, "u", "x" * 100000)]
