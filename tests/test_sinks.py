@@ -233,7 +233,7 @@ def test_tables_forgotten_by_the_catalog_are_adopted(spark):
     name = "rxlens_test_db.forgotten"
     tables.ensure_database(spark, name)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    location = tables._default_location(spark, name)
+    location = tables.table_location(spark, name)
     df.write.mode("overwrite").partitionBy("p").parquet(location)
     tables.table_append(spark, df, name, ["p"])
     assert spark.table(name).count() == 4
