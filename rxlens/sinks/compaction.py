@@ -10,6 +10,8 @@ No append to the table may run at the same time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,18 @@ from rxlens.sinks import tables
 FILE_BYTES = 128 * 1024 * 1024
 
 
+@contextmanager
+def _open_writers(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task keep up to ``most`` partitions' files open, instead of sorting all its rows by partition first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def partition_files(spark: SparkSession, table: str, column: str) -> DataFrame:
     """(column, row_count, files, bytes) of every partition that holds rows."""
     spark.catalog.refreshTable(table)
@@ -28,6 +42,11 @@ def partition_files(spark: SparkSession, table: str, column: str) -> DataFrame:
     return by_file.groupBy(column).agg(F.sum("count").alias("row_count"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
 
 
+def _folders(rows: DataFrame, column: str) -> DataFrame:
+    """(column as text, folder) of every partition; tasks hold one entry for each, not one a row."""
+    return rows.select(F.col(column).cast("string"), F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+
+
 def compact_table(spark: SparkSession, table: str, column: str, file_bytes: int = FILE_BYTES) -> int:
     """Merge files wherever a partition by ``column`` has more than its size needs; return how many partitions that were."""
     wanted = F.ceil(F.col("bytes") / file_bytes).cast("int")
@@ -38,15 +57,10 @@ def compact_table(spark: SparkSession, table: str, column: str, file_bytes: int
     folder = f"{tables.table_location(spark, table)}_merged/{uuid.uuid4().hex}"
     rows = spark.table(table)
     slot = F.pmod(F.xxhash64(*[c for c in rows.columns if c != column]), F.col("__wanted"))
-    (
-        join_null_safe(rows, crowded, [column])
-        .repartition(F.col(column), slot)
-        .drop("__wanted")
-        .write.partitionBy(column)
-        .parquet(folder)
-    )
-    written = spark.read.parquet(folder).select(F.col("_metadata.file_path").alias("path"), F.col(column).cast("string"))
-    places = dict(written.groupBy(column).agg(F.regexp_replace(F.min("path"), "/[^/]*$", "")).collect())
+    merged = join_null_safe(rows, crowded, [column]).repartition(F.col(column), slot).drop("__wanted")
+    with _open_writers(spark, 8):
+        merged.write.partitionBy(column).parquet(folder)
+    places = dict(_folders(spark.read.parquet(folder), column).collect())
     for value in values:
         spec = "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
         place = unquote(places[None if value is None else str(value)]).replace("'", "\\'")  # Spark gives file paths as URIs
