@@ -25,9 +25,16 @@ REPORT_SCHEMA = (
 COLUMNS = [column.split()[0] for column in REPORT_SCHEMA.split(", ")]
 
 
+def _parsed(latest: DataFrame) -> DataFrame:
+    return presets.parse_claim_rows(latest, keep=["data_year"]).select(*[c for c in COLUMNS if c != "rn"])
+
+
 def yearly_reports(latest: DataFrame) -> DataFrame:
     """The prescriber report of every data year from current claim versions; missing counts take their year's mean."""
-    parsed = presets.parse_claim_rows(latest, keep=["data_year"])
+    return _reports(_parsed(latest))
+
+
+def _reports(parsed: DataFrame) -> DataFrame:
     means = parsed.groupBy("data_year").agg(presets.whole_part(F.avg("tx_count")).alias("fill_value"))
     claims = join_null_safe(parsed, means, ["data_year"]).withColumn("tx_count", F.coalesce("tx_count", "fill_value"))
     return presets.prescriber_report(claims, within=["data_year"])
@@ -70,7 +77,9 @@ def issue_edition(spark: SparkSession, latest: DataFrame, root: str) -> int:
     last = newest_edition(spark, root)
     edition = last + 1
     with Staging(spark) as staging:
-        reports = staging.stored(yearly_reports(latest), "yearly_reports")
+        # The report reads its claims several times; finding their current versions shuffles every landed row, so that is done once.
+        claims = staging.stored(_parsed(latest), "current_claims")
+        reports = staging.stored(_reports(claims), "yearly_reports")
         changes = f"{root}/changes/edition={edition}"
         report_changes(read_edition(spark, root, last), reports).write.mode("overwrite").parquet(changes)
         changed = spark.read.parquet(changes).select("data_year").distinct()

@@ -84,3 +84,15 @@ def test_rows_without_any_measure_get_an_estimate(spark):
     assert set(found) == {"1", "2"} and all(abs(v - 7) < 0.01 for v in found.values())
     only_missing = imputation.estimate_missing_claim_counts(claims.where("npi IN ('1', '2')")).collect()
     assert [r.estimated for r in only_missing] == [None, None]
+
+
+def test_an_edition_reads_its_claims_once(spark, small_dir, tmp_path):
+    latest, read = latest_versions(inputs.raw_claims(spark, small_dir)), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    editions.issue_edition(spark, latest.mapInPandas(counted, latest.schema), str(tmp_path))
+    assert read.value == latest.count()
