@@ -294,12 +294,18 @@ def restatement_deltas(raw: DataFrame) -> DataFrame:
     carried it.  claims_delta and cost_delta add up (this file - previous
     file) over the restated keys, nulls ignored.
     """
-    rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).dropDuplicates()
-    per_file = rows.groupBy(
-        "npi", "drug_name", C.data_year("source_file").alias("data_year"), "source_file"
-    ).agg(
-        F.sum(C.parse_int("total_claim_count")).cast(_L).alias("claims"),
-        F.sum(F.when(~F.isnan(C.parse_decimal("total_drug_cost")), C.parse_decimal("total_drug_cost").cast(T.DecimalType(38, 10)))).alias("cost"),
+    cost = C.parse_decimal("total_drug_cost")
+    # Repeats are told by a fingerprint of the whole row, so that only the summed columns are held and shuffled.
+    rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull()).select(
+        "npi",
+        "drug_name",
+        "source_file",
+        C.parse_int("total_claim_count").alias("claims"),
+        F.when(~F.isnan(cost), cost.cast(T.DecimalType(38, 10))).alias("cost"),
+        C.row_fingerprint(raw.schema).alias("__fp"),
+    ).distinct()
+    per_file = rows.groupBy("npi", "drug_name", C.data_year("source_file").alias("data_year"), "source_file").agg(
+        F.sum("claims").cast(_L).alias("claims"), F.sum("cost").alias("cost")
     )
     w = Window.partitionBy("npi", "drug_name", "data_year").orderBy(file_batch("source_file"), "source_file")
     versions = per_file.select(

@@ -13,7 +13,7 @@ from rxlens.functions.columns import npi_problem, token_count
 from rxlens.operators.aggregation import stage_side_table
 from rxlens.operators.quality import schema_profile
 from rxlens.functions.udfs import register_functions
-from rxlens.plans import estimates, inputs, jobs, prescribing
+from rxlens.plans import audits, estimates, inputs, jobs, prescribing
 
 
 def test_approx_top_drugs_within_bounds(spark, sf_dir):
@@ -223,3 +223,9 @@ def test_repaired_numbers_equal_brute_force(spark, sf_dir):
     found = [tuple(r) for r in jobs.repair_prescriber_numbers_job(spark, sf_dir).collect()]
     assert sorted(found) == sorted((npi, n, repair(npi.strip(" "))) for npi, n in counts.items())
     assert any(number and number != npi.strip(" ") for npi, _, number in found)
+
+
+def test_restatements_group_no_column_that_is_not_summed(spark, small_dir):
+    plan = audits.restatement_deltas(inputs.raw_claims(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("specialty_description" in line for line in grouped)
