@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlens.functions import columns as C
-from rxlens.plans.publish import LATEST_VERSIONS_SQL, latest_versions
+from rxlens.plans.publish import LATEST_VERSIONS_SQL, claim_versions, latest_versions
 from rxlens.sources.files import path_exists
 from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 
@@ -33,9 +33,12 @@ def _without_withdrawn(rows: DataFrame, table: str) -> DataFrame:
 
 
 def merge_claims(rows: DataFrame, table: str, batch: str | int) -> None:
-    """Add landed claim rows to the current-state table as ``batch``, but for those of withdrawn files."""
-    stored = latest_versions(_without_withdrawn(rows, table), per_file=True)
-    stored.write.mode("overwrite").parquet(f"{table}/versions/batch={batch}")
+    """Add landed claim rows to the current-state table as ``batch``, but for those of withdrawn files.
+
+    Every task stores its own rows.  Readers have to compare the versions of all
+    batches anyway, so a load doesn't bring those of its own together first.
+    """
+    claim_versions(_without_withdrawn(rows, table)).write.mode("overwrite").parquet(f"{table}/versions/batch={batch}")
 
 
 def _versions(spark: SparkSession, table: str) -> DataFrame:

@@ -322,10 +322,14 @@ def merge_into_table(spark: SparkSession, updates: DataFrame, table: str, keys:
     return spark.table(table)
 
 
-def latest_versions(raw: DataFrame, per_file: bool = False) -> DataFrame:
-    """The current version of each (npi, drug, data year) from landed and restated rows.
+def claim_versions(raw: DataFrame) -> DataFrame:
+    """Landed rows that can be a version of their (npi, drug, data year): both named, and received at a known time."""
+    rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull() & F.col("received_at").isNotNull())
+    return rows if "data_year" in rows.columns else rows.withColumn("data_year", C.data_year("source_file"))
+
 
-    With ``per_file`` every landed file keeps its own latest version of each key.
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """The current version of each (npi, drug, data year) from landed and restated rows.
 
     For each key the rows received at the key's latest time are kept; rows
     equal in every column collapse to one.  The result is the same whatever
@@ -333,12 +337,9 @@ def latest_versions(raw: DataFrame, per_file: bool = False) -> DataFrame:
     merge a current-state table with a batch of new rows: ``latest_versions(
     current.unionByName(batch))``.
     """
-    rows = raw.where(F.col("npi").isNotNull() & F.col("drug_name").isNotNull())
-    if "data_year" not in rows.columns:
-        rows = rows.withColumn("data_year", C.data_year("source_file"))
-    key = ["npi", "drug_name", "data_year", *(["source_file"] if per_file else [])]
-    newest = Window.partitionBy(*key).orderBy(F.col("received_at").desc())
-    ranked = rows.where(F.col("received_at").isNotNull()).withColumn("__rank", F.rank().over(newest))
+    rows = claim_versions(raw)
+    newest = Window.partitionBy("npi", "drug_name", "data_year").orderBy(F.col("received_at").desc())
+    ranked = rows.withColumn("__rank", F.rank().over(newest))
     return ranked.where("__rank = 1").select(*rows.columns).dropDuplicates()
 
 

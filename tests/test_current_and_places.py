@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 
 import pytest
@@ -58,6 +59,25 @@ def test_batches_merge_in_any_order_and_replay(spark, sf_dir, duck):
         assert_same_rows(current.current_claims(spark, tables[order]), duck, publish.LATEST_VERSIONS_SQL)
 
 
+def test_a_load_stores_rows_where_they_are(spark):
+    first, second = dt.datetime(2015, 1, 1), dt.datetime(2015, 1, 2)
+    file = {"drug_name": "A", "source_file": "partd_2014_a.csv"}
+    rows = [
+        _claim(npi="1", total_claim_count="5", received_at=first, **file),
+        _claim(npi="1", total_claim_count="6", received_at=second, **file),
+        _claim(npi="1", total_claim_count="6", received_at=second, **file),
+        _claim(npi=None, received_at=second, **file),
+        _claim(npi="1", received_at=None, **file),
+    ]
+    df, table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), RAW_CLAIMS_SCHEMA), _folder()
+    current.merge_claims(df, table, 0)
+    # After a shuffle, one task would have stored all versions of the key.
+    assert len(glob.glob(f"{table}/versions/batch=0/part-*")) == 3
+    assert [(r.npi, r.total_claim_count) for r in current.current_claims(spark, table).collect()] == [("1", "6")]
+    changed = current.withdraw_file(spark, table, "partd_2014_a.csv", _folder())
+    assert [(r.change, r.total_claim_count) for r in changed.collect()] == [("removed", "6")]
+
+
 def test_withdrawn_file_stays_out(spark):
     day = lambda n: dt.datetime(2015, 1, n)
     rows = [
