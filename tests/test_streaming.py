@@ -34,3 +34,12 @@ def test_state_has_few_partitions_whatever_the_session_shuffles_into(spark, smal
         assert spark.conf.get(key) == "90"
     finally:
         spark.conf.set(key, before)
+
+
+def test_dedupe_keeps_its_state_on_disk_across_a_restart(spark, small_dir, tmp_path):
+    rows = inputs.raw_claims(spark, small_dir)
+    for _ in range(2):  # the same rows land again before the second start
+        rows.write.mode("append").options(**LANDED_CSV_OPTIONS).csv(f"{tmp_path}/landing")
+        query = claims.dedupe_claims(claims.read_claims_stream(spark, f"{tmp_path}/landing"), f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert norm_rows(spark.read.parquet(f"{tmp_path}/table").collect()) == norm_rows(rows.distinct().collect())
