@@ -48,7 +48,7 @@ def _versions(spark: SparkSession, table: str) -> DataFrame:
 
 def current_claims(spark: SparkSession, table: str) -> DataFrame:
     """The current version of each (npi, drug, data year) over all batches."""
-    return latest_versions(_versions(spark, table))
+    return latest_versions(_versions(spark, table), whole_rows=True)
 
 
 def withdraw_file(spark: SparkSession, table: str, source_file: str, changes: str) -> DataFrame:

Find current claim versions without shuffling unused columns

Symptom: reissue_corrected_reports shuffled 893 MB over 2.08 million claim rows, for an input of 72 MB.
Evidence: 751 MB of it were whole landed rows, brought together twice to find the current versions. Dropping repeated rows compared all columns, so none could be left out, though the reports use only a few.
Fix: latest_versions tells repeated rows by a 128-bit fingerprint taken before the shuffle, so unused columns stay behind. Callers that keep every column still compare the columns themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 1198 s, shuffle 9.24 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.32 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 6061 -> 5424 s, shuffle 55.62 -> 27.10 GB, spill 31.07 -> 0.00 GB, read 15.05 -> 14.70 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1277 -> 1227 s, shuffle 9.01 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.26 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -328,7 +328,7 @@ def claim_versions(raw: DataFrame) -> DataFrame:
     return rows if "data_year" in rows.columns else rows.withColumn("data_year", C.data_year("source_file"))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     """The current version of each (npi, drug, data year) from landed and restated rows.
 
     For each key the rows received at the key's latest time are kept; rows
@@ -336,11 +336,16 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     order the rows came in, and applying it again changes nothing, so it can
     merge a current-state table with a batch of new rows: ``latest_versions(
     current.unionByName(batch))``.
+
+    Equal rows are told by a fingerprint of the whole row, so that only the columns
+    the caller goes on to use are shuffled.  A caller that keeps every column sets
+    ``whole_rows``, which compares the columns themselves.
     """
-    rows = claim_versions(raw)
-    newest = Window.partitionBy("npi", "drug_name", "data_year").orderBy(F.col("received_at").desc())
-    ranked = rows.withColumn("__rank", F.rank().over(newest))
-    return ranked.where("__rank = 1").select(*rows.columns).dropDuplicates()
+    key, rows = ["npi", "drug_name", "data_year"], claim_versions(raw)
+    marked = rows if whole_rows else rows.withColumn("__fp", C.row_fingerprint(raw.schema))
+    newest = Window.partitionBy(*key).orderBy(F.col("received_at").desc())
+    current = marked.withColumn("__rank", F.rank().over(newest)).where("__rank = 1").drop("__rank")
+    return current.dropDuplicates(None if whole_rows else [*key, "__fp"]).select(*rows.columns)
 
 
 def publish_year(cities: DataFrame, latest: DataFrame, year: str | None, root: str) -> None:

@@ -41,6 +41,24 @@ def test_keys_stay_when_claims_are_loaded_again_or_added(spark, small_dir, tmp_p
         assert len(set(more.values())) == len(more) == warehouse.read_table(spark, root, name).count()
 
 
+def test_current_versions_are_the_same_however_repeats_are_told(spark):
+    rows = [("1", "A", "5", 2014, 1), ("1", "A", "6", 2014, 2), ("1", "A", "6", 2014, 2), (None, "A", "1", 2014, 1), ("2", "", None, 2015, 1)]
+    claims = made_up_claims(spark, rows)
+    # Copies that differ in one column, null or empty, are versions of their own; a whole second copy is not.
+    raw = claims.unionByName(claims).unionByName(claims.withColumn("specialty_description", F.lit(""))).unionByName(claims.withColumn("generic_name", F.lit("")))
+    narrow, whole = latest_versions(raw), latest_versions(raw, whole_rows=True)
+    assert narrow.schema == whole.schema
+    assert norm_rows(narrow.collect()) == norm_rows(whole.collect())
+    assert norm_rows(narrow.select("npi", "total_claim_count").collect()) == norm_rows([("1", "6")] * 3 + [("2", None)] * 3)
+
+
+def test_finding_current_versions_moves_only_columns_in_use(spark, small_dir):
+    latest = latest_versions(inputs.raw_claims(spark, small_dir))
+    plan = latest.select("npi", "total_claim_count")._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("specialty_description" in line for line in grouped)
+
+
 def test_yearly_reports_match_their_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         latest = latest_versions(inputs.raw_claims(spark, folder))
