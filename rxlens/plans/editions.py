Fill missing claim counts of yearly reports without shuffling claims by year

Symptom: reissue_corrected_reports shuffled 527 MB over 2.08 million claim rows; up to 90 MB of it moved claims that had already been found and stored.
Evidence: Spark did not know that the table of yearly means has one row a year, so it planned a sort-merge join and dealt all claims out by data year, twice an edition and into as many tasks as there are years.
Fix: the means are stored before the join, like the ranks in the same report. Spark then sees their size and broadcasts them; the table grows with the number of data years, not with the claims.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 1198 s, shuffle 9.24 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.32 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 6061 -> 5424 s, shuffle 55.62 -> 27.10 GB, spill 31.07 -> 0.00 GB, read 15.05 -> 14.70 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1277 -> 1227 s, shuffle 9.01 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.26 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlens.operators.aggregation import stage_side_table
 from rxlens.operators.ranking import join_null_safe
 from rxlens.plans import presets
 from rxlens.plans.publish import LATEST_VERSIONS_SQL, Staging
@@ -36,7 +37,8 @@ def yearly_reports(latest: DataFrame) -> DataFrame:
 
 def _reports(parsed: DataFrame) -> DataFrame:
     means = parsed.groupBy("data_year").agg(presets.whole_part(F.avg("tx_count")).alias("fill_value"))
-    claims = join_null_safe(parsed, means, ["data_year"]).withColumn("tx_count", F.coalesce("tx_count", "fill_value"))
+    # One row a year: stored first, as Spark would otherwise not know that it is small and shuffle all claims by year.
+    claims = join_null_safe(parsed, stage_side_table(means), ["data_year"]).withColumn("tx_count", F.coalesce("tx_count", "fill_value"))
     return presets.prescriber_report(claims, within=["data_year"])
 
 

@@ -65,6 +65,18 @@ def test_yearly_reports_match_their_sql(spark, small_dir, odd_dir):
         assert_same_rows(editions.yearly_reports(latest), duck_for(folder), editions.YEARLY_REPORTS_SQL)
 
 
+def test_yearly_means_reach_the_claims_without_a_shuffle_by_year(spark, small_dir, tmp_path):
+    latest_versions(inputs.raw_claims(spark, small_dir)).write.parquet(f"{tmp_path}/latest")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20k")  # below the size of the claims
+    try:
+        report = editions.yearly_reports(spark.read.parquet(f"{tmp_path}/latest"))
+        assert "Exchange hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_editions_hold_only_changed_years_and_stay_readable(spark, tmp_path):
     root = str(tmp_path)
     rows = [("1", "A", "5", 2014, 1), ("2", "A", "7", 2014, 1), ("1", "A", "9", 2015, 1), ("3", "B", "4", 2016, 1)]
