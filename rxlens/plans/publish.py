Leave fingerprints out where repeated claim versions don't count

Symptom: prescriber_state_moves shuffled 192 MB over 2.08 million claim rows since current versions are told apart by fingerprint, and 153 MB before that.
Evidence: the query takes distinct places afterwards, so Spark had dropped the comparison of whole rows altogether. It can't drop the fingerprints, which cost 16 bytes a row and a hash over all columns.
Fix: the query asks for whole_rows, as callers that keep every column do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 1198 s, shuffle 9.24 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.32 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 839 -> 470 MB; at 6 GB of input CPU 6061 -> 5424 s, shuffle 55.62 -> 27.10 GB, spill 31.07 -> 0.00 GB, read 15.05 -> 14.70 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1277 -> 1227 s, shuffle 9.01 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.26 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 839 -> 470 MB.

@@ -338,8 +338,8 @@ def latest_versions(raw: DataFrame, whole_rows: bool = False) -> DataFrame:
     current.unionByName(batch))``.
 
     Equal rows are told by a fingerprint of the whole row, so that only the columns
-    the caller goes on to use are shuffled.  A caller that keeps every column sets
-    ``whole_rows``, which compares the columns themselves.
+    the caller goes on to use are shuffled.  A caller that keeps every column, or
+    takes distinct values anyway, sets ``whole_rows``, which compares the columns themselves.
     """
     key, rows = ["npi", "drug_name", "data_year"], claim_versions(raw)
     marked = rows if whole_rows else rows.withColumn("__fp", C.row_fingerprint(raw.schema))

@@ -5,7 +5,7 @@ import datetime as dt
 from conftest import assert_same_rows, duck_for, norm_rows
 from pyspark.sql import functions as F
 
-from rxlens.plans import editions, imputation, inputs, warehouse
+from rxlens.plans import editions, imputation, inputs, jobs, warehouse
 from rxlens.plans.publish import latest_versions
 from rxlens.sources.schemas import RAW_CLAIMS_SCHEMA
 
@@ -59,6 +59,11 @@ def test_finding_current_versions_moves_only_columns_in_use(spark, small_dir):
     assert grouped and not any("specialty_description" in line for line in grouped)
 
 
+def test_prescriber_moves_need_no_fingerprints(spark, small_dir):
+    plan = jobs.prescriber_state_moves_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" not in plan and "specialty_description" not in plan.split("Relation [")[0]
+
+
 def test_yearly_reports_match_their_sql(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         latest = latest_versions(inputs.raw_claims(spark, folder))
